@@ -1,0 +1,200 @@
+"""Catalog jobs as functions of (spark, data folder).
+
+Each job reads the tables it needs from the data folder, runs as one lazy
+Spark plan and returns a DataFrame; nothing is collected on the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ludex.functions import format_iso
+from ludex.operators import clean as C
+from ludex.operators import merge as M
+from ludex.operators import reports as R
+from ludex.sources import tables as T
+
+
+# ---- cleaning -------------------------------------------------------------
+
+def clean_records(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned, typed rows of every record snapshot."""
+    return C.clean_batch(T.records(spark, root))
+
+
+def accepted_records(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows of the snapshots that pass the target's column limits."""
+    return C.enforce_limits(clean_records(spark, root))
+
+
+def project_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    return C.project_required(T.records(spark, root))
+
+
+def rename_record_columns(spark: SparkSession, root: str) -> DataFrame:
+    return C.rename_columns(C.project_required(T.records(spark, root)))
+
+
+def stamp_ingest_time(spark: SparkSession, root: str) -> DataFrame:
+    raw = T.records(spark, root).select("snapshot_id", "pos", "id", "fetched_at")
+    return C.stamp_ingest_time(raw).select("snapshot_id", "pos", "id", "ingested_at")
+
+
+def drop_incomplete_records(spark: SparkSession, root: str) -> DataFrame:
+    raw = T.records(spark, root).select("snapshot_id", "pos", "id", "title")
+    return C.drop_incomplete(raw)
+
+
+def incomplete_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return C.quarantine_incomplete(T.records(spark, root))
+
+
+def column_limit_violations(spark: SparkSession, root: str) -> DataFrame:
+    return C.limit_violations(clean_records(spark, root))
+
+
+def enforce_column_limits(spark: SparkSession, root: str) -> DataFrame:
+    return accepted_records(spark, root)
+
+
+def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw genre/platform spelling and its normalised value."""
+    raw = T.records(spark, root)
+    spellings = raw.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("genre").alias("field"), F.col("genre").alias("raw")),
+                F.struct(F.lit("platform").alias("field"), F.col("platform").alias("raw")),
+            )
+        ).alias("v")
+    ).select("v.field", "v.raw")
+    distinct = spellings.where(F.col("raw").isNotNull()).distinct()
+    return distinct.select("field", "raw", C.normalize_category("raw").alias("normalized"))
+
+
+def parse_release_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw release-date text and the date it parses to."""
+    raw = T.records(spark, root).select(F.col("release_date").alias("raw"))
+    distinct = raw.where(F.col("raw").isNotNull()).distinct()
+    return distinct.select("raw", C.parse_date_lenient("raw").alias("release_date"))
+
+
+def clean_batch(spark: SparkSession, root: str) -> DataFrame:
+    return clean_records(spark, root)
+
+
+def format_iso_times(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_records(spark, root)
+    return clean.select(
+        "snapshot_id",
+        "pos",
+        format_iso("release_date").alias("release_date_text"),
+        format_iso("ingested_at").alias("ingested_at_text"),
+    )
+
+
+# ---- merge and load -------------------------------------------------------
+
+def dedupe_last_wins(spark: SparkSession, root: str) -> DataFrame:
+    return M.dedupe_last_wins(accepted_records(spark, root))
+
+
+def loaded_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """game_catalog after every accepted record snapshot, in snapshot order."""
+    return M.upsert_by_key(T.catalog(spark, root), accepted_records(spark, root))
+
+
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return loaded_catalog(spark, root)
+
+
+def not_seen_games(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows whose key no accepted snapshot mentions."""
+    seen = accepted_records(spark, root).select("game_id")
+    return (
+        T.catalog(spark, root)
+        .select("game_id", "ingested_at")
+        .join(seen, "game_id", "left_anti")
+    )
+
+
+# ---- reports over the catalog table ---------------------------------------
+
+def scan_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return T.catalog(spark, root)
+
+
+def genre_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return R.genre_breakdown(T.catalog(spark, root))
+
+
+def top_platforms(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_k(T.catalog(spark, root), "platform", 5)
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.run_summary(T.catalog(spark, root))
+
+
+def table_row_count(spark: SparkSession, root: str) -> DataFrame:
+    return R.table_row_count(T.catalog(spark, root))
+
+
+def count_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return R.count_by(T.catalog(spark, root), "genre")
+
+
+def count_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    return R.count_by(T.catalog(spark, root), "platform")
+
+
+def count_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    return R.count_by(T.catalog(spark, root), "publisher")
+
+
+def top_publishers(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_k(T.catalog(spark, root), "publisher", 10)
+
+
+def latest_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return R.latest_ingest(T.catalog(spark, root))
+
+
+def platform_share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    return R.share_of_total(R.count_by(T.catalog(spark, root), "platform"), "platform")
+
+
+def release_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    cat = T.catalog(spark, root).select(F.year("release_date").alias("release_year"))
+    return R.count_by(cat, "release_year")
+
+
+def genre_by_platform_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.count_by(T.catalog(spark, root), "genre", "platform")
+
+
+def freshness_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return T.catalog(spark, root).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("game_count"),
+        F.max("ingested_at").alias("latest_ingest"),
+        F.min("ingested_at").alias("oldest_ingest"),
+    )
+
+
+def gate_min_rows(spark: SparkSession, root: str) -> DataFrame:
+    from ludex.operators.quality import min_rows_gate
+
+    return min_rows_gate(T.catalog(spark, root))
+
+
+def loaded_genre_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return R.genre_breakdown(loaded_catalog(spark, root))
+
+
+def loaded_top_platforms(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_k(loaded_catalog(spark, root), "platform", 5)
+
+
+def loaded_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.run_summary(loaded_catalog(spark, root))
