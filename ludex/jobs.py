@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from ludex.functions import format_iso
 from ludex.operators import clean as C
 from ludex.operators import merge as M
+from ludex.operators import profile as P
+from ludex.operators import quality as Q
 from ludex.operators import reports as R
+from ludex.schema import RECORD_FIELDS
+from ludex.sources import bodies as B
 from ludex.sources import tables as T
 
 
@@ -183,9 +187,7 @@ def freshness_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_min_rows(spark: SparkSession, root: str) -> DataFrame:
-    from ludex.operators.quality import min_rows_gate
-
-    return min_rows_gate(T.catalog(spark, root))
+    return Q.min_rows_gate(T.catalog(spark, root))
 
 
 def loaded_genre_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -198,3 +200,84 @@ def loaded_top_platforms(spark: SparkSession, root: str) -> DataFrame:
 
 def loaded_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.run_summary(loaded_catalog(spark, root))
+
+
+# ---- landed bodies ----------------------------------------------------------
+
+def parse_json_bodies(spark: SparkSession, root: str) -> DataFrame:
+    recs = B.body_records(B.assess_bodies(T.bodies(spark, root)))
+    return recs.select("snapshot_id", "pos", *RECORD_FIELDS)
+
+
+def quarantine_bad_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return B.rejected_bodies(B.assess_bodies(T.bodies(spark, root)))
+
+
+def body_field_presence(spark: SparkSession, root: str) -> DataFrame:
+    return B.field_presence(B.assess_bodies(T.bodies(spark, root)))
+
+
+def source_landing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured feed: snapshots landed, rejected, and the last landing."""
+    assessed = B.assess_bodies(T.bodies(spark, root))
+    per_source = assessed.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    sources = T.feed_sources(spark, root).select("source_id", "name")
+    joined = sources.join(per_source, "source_id", "left")
+    return joined.select(
+        "source_id",
+        "name",
+        F.coalesce("snapshots", F.lit(0)).cast("long").alias("snapshots"),
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+        "last_landed_at",
+    )
+
+
+def out_of_order_landings(spark: SparkSession, root: str) -> DataFrame:
+    landed = B.distinct_bodies(T.bodies(spark, root).select("snapshot_id", "landed_at"))
+    return P.overtaken_snapshots(landed)
+
+
+# ---- raw record profiles ------------------------------------------------------
+
+def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.batch_row_counts(T.records(spark, root))
+
+
+def distinct_genres_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return P.distinct_genres_per_snapshot(clean_records(spark, root))
+
+
+def approx_distinct_genres_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return P.approx_distinct_genres_per_snapshot(clean_records(spark, root))
+
+
+def approx_distinct_games_per_platform(spark: SparkSession, root: str) -> DataFrame:
+    return P.approx_distinct_games_per_platform(accepted_records(spark, root))
+
+
+def approx_distinct_games(spark: SparkSession, root: str) -> DataFrame:
+    return P.approx_distinct_games(T.records(spark, root))
+
+
+def duplicate_keys_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return P.duplicate_keys_per_snapshot(clean_records(spark, root))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.column_null_profile(T.records(spark, root))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return P.exact_duplicate_rows(T.records(spark, root))
+
+
+def late_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.late_record_counts(T.records(spark, root))
+
+
+def landing_delay_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return P.landing_delay_by_snapshot(T.records(spark, root))
