@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions import format_iso
 from ludex.operators import clean as C
+from ludex.operators import history as H
 from ludex.operators import merge as M
 from ludex.operators import profile as P
 from ludex.operators import quality as Q
@@ -281,3 +282,41 @@ def late_record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_delay_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return P.landing_delay_by_snapshot(T.records(spark, root))
+
+
+# ---- history of the catalog over the applied snapshots ----------------------
+
+def catalog_history(spark: SparkSession, root: str) -> tuple[H.History, DataFrame]:
+    accepted = accepted_records(spark, root)
+    return H.build_history(T.catalog(spark, root), accepted), accepted
+
+
+def fold_record_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog after applying every accepted snapshot in ascending order.
+
+    Applying them one by one and replacing whole rows is the same as taking,
+    per key, the row of the latest snapshot (greatest pos) over the old row,
+    which is one aggregation; the per-snapshot gates are ``gate_load_ratio``.
+    """
+    return loaded_catalog(spark, root)
+
+
+def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return H.change_counts(catalog_history(spark, root)[0])
+
+
+def snapshot_key_changes(spark: SparkSession, root: str) -> DataFrame:
+    return H.key_changes(catalog_history(spark, root)[0])
+
+
+def run_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.summary_history(catalog_history(spark, root)[0])
+
+
+def genre_share_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.genre_share_by_rank(catalog_history(spark, root)[0])
+
+
+def gate_load_ratio(spark: SparkSession, root: str) -> DataFrame:
+    h, accepted = catalog_history(spark, root)
+    return H.load_ratio_gates(h, accepted)

@@ -19,11 +19,13 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is counted first (a cheap aggregate over few columns).  It
-    is broadcast only if it holds at most ``max_rows`` rows, so the big side is
-    never shuffled for a lookup; beyond the bound the join is left to the
-    planner, which shuffles both sides on the key.
+    The small side (per-snapshot or per-source metadata) is cached and
+    counted first; the count is the size check.  Within ``max_rows`` it is
+    broadcast from the cache, so the big side is never shuffled for a lookup
+    and the small side is computed once; beyond the bound the join is left to
+    the planner, which shuffles both sides on the key.
     """
+    small = small.cache()
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
