@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions import format_iso
+from ludex.plans import work_folder
 from ludex.operators import clean as C
 from ludex.operators import history as H
 from ludex.operators import merge as M
@@ -18,7 +19,9 @@ from ludex.operators import quality as Q
 from ludex.operators import reports as R
 from ludex.schema import RECORD_FIELDS
 from ludex.sources import bodies as B
+from ludex.sources import store as S
 from ludex.sources import tables as T
+from ludex import pipeline as PL
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -320,3 +323,37 @@ def genre_share_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def gate_load_ratio(spark: SparkSession, root: str) -> DataFrame:
     h, accepted = catalog_history(spark, root)
     return H.load_ratio_gates(h, accepted)
+
+
+# ---- the daily job over landed bodies -----------------------------------------
+
+def ingested_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """game_catalog after applying every landed body in landing order."""
+    return PL.ingest_bodies(T.catalog(spark, root), T.bodies(spark, root)).table
+
+
+def load_run_log(spark: SparkSession, root: str) -> DataFrame:
+    return PL.ingest_bodies(T.catalog(spark, root), T.bodies(spark, root)).run_log.drop("landed_at")
+
+
+def create_catalog_table(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Create the catalog table under ``store_root`` only if absent, seeded
+    from the data folder's game_catalog, and return its rows."""
+    store_root = store_root or work_folder(spark, "catalog")
+    return S.CatalogStore(spark, store_root).create_if_absent(T.catalog(spark, root))
+
+
+def refresh_derived_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or work_folder(spark, "derived")
+    return PL.refresh_derived_tables(T.catalog(spark, root), out_root)
+
+
+def run_catalog_ingest(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """The daily job with its side tables under ``work_root``: the catalog
+    store is seeded from game_catalog, every landed body is applied, and the
+    final table is returned."""
+    work_root = work_root or work_folder(spark, "ingest")
+    store = S.CatalogStore(spark, f"{work_root.rstrip('/')}/catalog")
+    store.create_if_absent(T.catalog(spark, root))
+    report = PL.run_catalog_ingest(spark, T.bodies(spark, root), store, work_root)
+    return report.table

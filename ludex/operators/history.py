@@ -40,11 +40,13 @@ def snapshot_versions(accepted: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_ranks(accepted: DataFrame) -> DataFrame:
-    """Applied snapshots numbered 1..N in ascending snapshot_id (one row per
+def snapshot_ranks(accepted: DataFrame, order: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:
+    """Applied snapshots numbered 1..N in application order (one row per
     snapshot, so the global ordering window sees N rows)."""
-    snaps = accepted.select("snapshot_id").distinct()
-    return snaps.select("snapshot_id", F.row_number().over(Window.orderBy("snapshot_id")).alias("rank"))
+    cols = list(dict.fromkeys([*order, "snapshot_id"]))
+    snaps = accepted.select(*cols).distinct()
+    rank = F.row_number().over(Window.orderBy(*cols)).alias("rank")
+    return snaps.select(*cols, rank)
 
 
 @dataclass
@@ -56,9 +58,12 @@ class History:
     count: int  # number of applied snapshots
 
 
-def build_history(base: DataFrame, accepted: DataFrame) -> History:
+def build_history(
+    base: DataFrame, accepted: DataFrame, order: tuple[str, ...] = ("snapshot_id",)
+) -> History:
+    """Version chains with snapshots applied in ``order`` (ties by id)."""
     versions = snapshot_versions(accepted)
-    ranks = snapshot_ranks(accepted)
+    ranks = snapshot_ranks(accepted, order).select("snapshot_id", "rank")
     # the number of applied snapshots is one scalar, read on the driver
     count = ranks.count()
     ranked = join_small(versions, ranks, "snapshot_id")

@@ -32,25 +32,31 @@ def dedupe_last_wins(batch: DataFrame, key: str = KEY) -> DataFrame:
     return _winner(batch, [F.col("snapshot_id").alias("s"), F.col("pos").alias("p")], key)
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
+def upsert_by_key(
+    target: DataFrame,
+    batch: DataFrame,
+    key: str = KEY,
+    order: tuple[str, ...] = ("snapshot_id",),
+) -> DataFrame:
     """Insert new keys, replace whole rows of existing keys, keep the rest.
 
     ``batch`` may hold many snapshots and repeated keys: its own last row per
-    key wins, and any batch row beats the target row (no value or time
-    comparison, nulls overwrite).  Target and batch are unioned and reduced in
+    key wins (greatest ``order`` columns, then ``pos``), and any batch row
+    beats the target row (no value or time comparison, nulls overwrite).  Target and batch are unioned and reduced in
     one aggregation instead of an anti-join plus union, so the target is
     shuffled once and never joined.
     """
+    keys = [f"o{i}" for i in range(len(order))] + ["p"]
     old = target.select(
         F.lit(0).alias("t"),
-        F.lit(None).cast("long").alias("s"),
+        *[F.lit(None).cast(batch.schema[c].dataType).alias(k) for c, k in zip(order, keys)],
         F.lit(None).cast("long").alias("p"),
         *[F.col(c) for c in CATALOG_COLUMNS],
     )
     new = batch.select(
         F.lit(1).alias("t"),
-        F.col("snapshot_id").alias("s"),
+        *[F.col(c).alias(k) for c, k in zip(order, keys)],
         F.col("pos").alias("p"),
         *[F.col(c) for c in CATALOG_COLUMNS],
     )
-    return _winner(old.unionByName(new), [F.col("t"), F.col("s"), F.col("p")], key)
+    return _winner(old.unionByName(new), [F.col("t")] + [F.col(k) for k in keys], key)

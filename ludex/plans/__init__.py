@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small sides (per-snapshot or per-source metadata) are broadcast only when
@@ -31,14 +34,29 @@ def join_small(
     return big.join(small, on, how)
 
 
-def checkpoint_dir(spark) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    return spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.sparkContext.getCheckpointDir()
-    )
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a local-mode session without one (tests, a laptop) a fresh temporary
+    folder is set; a cluster session must name a shared folder.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    folder = tempfile.mkdtemp(prefix="ludex-checkpoints-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's side tables, under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, survives
     lost executors) so later stages do not recompute its lineage."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
