@@ -19,6 +19,7 @@ from ludex.operators import quality as Q
 from ludex.operators import reports as R
 from ludex.schema import RECORD_FIELDS
 from ludex.sources import bodies as B
+from ludex.sources import json_io as J
 from ludex.sources import store as S
 from ludex.sources import tables as T
 from ludex import pipeline as PL
@@ -357,3 +358,19 @@ def run_catalog_ingest(spark: SparkSession, root: str, work_root: str | None = N
     store.create_if_absent(T.catalog(spark, root))
     report = PL.run_catalog_ingest(spark, T.bodies(spark, root), store, work_root)
     return report.table
+
+
+# ---- JSON export -------------------------------------------------------------
+
+def export_clean_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned batch as JSON Lines and return the written records."""
+    out = out or work_folder(spark, "export")
+    J.write_json_records(clean_records(spark, root), out)
+    return J.read_json_lines_as_text(spark, out)
+
+
+def json_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the cleaned batch as JSON and read it back with types restored."""
+    out = out or work_folder(spark, "export")
+    J.write_json_records(clean_records(spark, root), out)
+    return J.read_json_records(spark, out)
