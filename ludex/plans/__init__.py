@@ -34,6 +34,26 @@ def join_small(
     return big.join(small, on, how)
 
 
+def join_bounded(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    bound: int,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a side whose row count is known to be at most
+    ``bound`` (counted by the caller, typically from one key column).
+
+    Within ``max_rows`` the small side is broadcast without being computed
+    ahead of the join, so a small side derived from ``big`` itself shares
+    its shuffle with it; beyond the bound the planner shuffles both sides.
+    """
+    if bound <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -1,17 +1,28 @@
 """Landed JSON bodies: validation, record extraction and field profiles.
 
-A body is one fetched response: normally a JSON array of game objects.  It is
-split into element texts once (``from_json(body, 'array<string>')``); every
-check below is a higher-order array function over those texts, so it all runs
-in the JVM, and one body is handled by the one task that reads it.  Scale comes
-from the number of bodies.
+A body is one fetched response: normally a JSON array of game objects stored
+in one cell.  Only the split of that array into element texts
+(``from_json(body, 'array<string>')``) has to run in the task that reads the
+body.  The element texts are then shuffled once by (snapshot, position), so
+the per-element work (key lists, id checks, typed parsing) is spread over
+all tasks however few and large the bodies are.
+
+The checks that decide whether a body can be loaded are per-snapshot
+aggregates over its elements (``bool_or`` of per-element flags), combined
+on the map side, so a snapshot reaches the final aggregate as one row per
+task.  The result, one row per snapshot, is joined back to the element rows
+as a broadcast whose size is the number of landed snapshots, counted from the
+id column alone before the join.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.plans import join_bounded
 from ludex.schema import RECORD_FIELDS
 
 # Rejection reasons, checked in this order.
@@ -23,6 +34,8 @@ BAD_ID = "bad_id"
 TEXT_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS) + ">"
 ID_SCHEMA = "struct<id: bigint>"
 
+META = ("snapshot_id", "source_id", "fetched_at", "landed_at")
+
 
 def distinct_bodies(bodies: DataFrame) -> DataFrame:
     """One row per snapshot: repeated landings of a snapshot are identical
@@ -30,70 +43,110 @@ def distinct_bodies(bodies: DataFrame) -> DataFrame:
     return bodies.dropDuplicates(["snapshot_id"])
 
 
-def _elements(body: Column) -> Column:
-    return F.from_json(body, "array<string>")
-
-
-def _is_object(e: Column) -> Column:
-    return F.json_object_keys(e).isNotNull()
-
-
 def _id_is_bad(e: Column) -> Column:
+    """The element's id is present but not a JSON integer (text, fraction)."""
     text = F.from_json(e, "struct<id: string>").getField("id")
     number = F.from_json(e, ID_SCHEMA).getField("id")
     return text.isNotNull() & number.isNull()
 
 
-def _has_key(field: str):
-    return lambda k: F.array_contains(k, field)
+@dataclass
+class Landed:
+    """Landed bodies split into elements, with one verdict per snapshot."""
 
+    elements: DataFrame  # snapshot_id, pos, e, keys
+    snapshots: DataFrame  # META, n_elements, reason (null when loadable)
+    count: int  # number of distinct landed snapshots, the size of ``snapshots``
 
-def rejection_reason(elements: Column, keys: Column) -> Column:
-    """The first reason a body cannot be loaded, or null when it can.
 
-    ``elements`` holds the element texts, ``keys`` each element's key names.
+def split_elements(bodies: DataFrame) -> DataFrame:
+    """One row per element of each distinct body, spread over tasks.
+
+    A body that is not a JSON array becomes one null element, which the
+    checks see as a non-object; an empty array keeps one row with null
+    ``pos`` so that its snapshot is still judged.  The element texts are
+    shuffled once with nothing but the snapshot id beside them; every branch
+    that reads them (checks, records) uses the same columns without a filter
+    below the shuffle, so the plan computes the split once and reuses the
+    shuffle.
+    """
+    texts = distinct_bodies(bodies.select("snapshot_id", "body"))
+    split = texts.select("snapshot_id", F.from_json("body", "array<string>").alias("a"))
+    as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("string")))
+    rows = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "e"))
+    spread = rows.repartition("snapshot_id", "pos")
+    return spread.withColumn("keys", F.json_object_keys("e"))
+
+
+def snapshot_verdicts(bodies: DataFrame, elements: DataFrame, count: int) -> DataFrame:
+    """Per snapshot: element count and the first reason its body cannot be
+    loaded, or null.
+
+    A body is not a JSON array of objects when it does not parse as an array
+    or holds a non-object element; then come an empty array, a field absent
+    from every element, and an id that is not a JSON integer.  The element
+    count is null for a body that is not an array of objects.  The
+    snapshot's fetch and landing columns come from a scan of those columns
+    alone, which never reads the body text.
     """
-    not_objects = F.exists(keys, lambda k: k.isNull())
+    is_element = F.col("pos").isNotNull()
+    flags = [
+        F.count("pos").alias("n"),
+        F.bool_or(is_element & F.col("keys").isNull()).alias("non_object"),
+        F.bool_or(is_element & _id_is_bad(F.col("e"))).alias("bad_id"),
+    ] + [
+        F.bool_or(F.coalesce(F.array_contains("keys", f), F.lit(False))).alias(f"has_{f}")
+        for f in RECORD_FIELDS
+    ]
+    per_snapshot = join_bounded(
+        distinct_bodies(bodies.select(*META)),
+        elements.groupBy("snapshot_id").agg(*flags),
+        "snapshot_id",
+        count,
+    )
     missing = F.lit(False)
-    for field in RECORD_FIELDS:
-        missing = missing | ~F.exists(keys, _has_key(field))
-    return (
-        F.when(elements.isNull() | not_objects, F.lit(NOT_JSON_ARRAY))
-        .when(F.size(elements) == 0, F.lit(EMPTY_ARRAY))
+    for f in RECORD_FIELDS:
+        missing = missing | ~F.col(f"has_{f}")
+    reason = (
+        F.when(F.col("non_object"), F.lit(NOT_JSON_ARRAY))
+        .when(F.col("n") == 0, F.lit(EMPTY_ARRAY))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(F.exists(elements, _id_is_bad), F.lit(BAD_ID))
+        .when(F.col("bad_id"), F.lit(BAD_ID))
     )
+    n_elements = F.when(~F.col("non_object"), F.col("n").cast("int"))
+    return per_snapshot.select(*META, n_elements.alias("n_elements"), reason.alias("reason"))
 
 
-def assess_bodies(bodies: DataFrame) -> DataFrame:
-    """Distinct bodies with their element texts, key lists and rejection
-    reason (null for a loadable body).  The body text itself is dropped."""
-    split = distinct_bodies(bodies).withColumn("elements", _elements(F.col("body")))
-    keyed = split.withColumn("keys", F.transform("elements", F.json_object_keys))
-    return keyed.withColumn("reason", rejection_reason(F.col("elements"), F.col("keys"))).drop(
-        "body"
-    )
+def assess_bodies(bodies: DataFrame) -> Landed:
+    """Split landed bodies into elements and judge every snapshot."""
+    # The verdicts hold one row per snapshot; counting the snapshot ids reads
+    # only that column and bounds the broadcast of the verdicts.
+    count = bodies.select("snapshot_id").distinct().count()
+    elements = split_elements(bodies)
+    return Landed(elements, snapshot_verdicts(bodies, elements, count), count)
 
 
-def rejected_bodies(assessed: DataFrame) -> DataFrame:
-    return assessed.where(F.col("reason").isNotNull()).select("snapshot_id", "reason")
+def rejected_bodies(landed: Landed) -> DataFrame:
+    return landed.snapshots.where(F.col("reason").isNotNull()).select("snapshot_id", "reason")
 
 
-def body_records(assessed: DataFrame) -> DataFrame:
+def _elements_of(landed: Landed, verdict: Column) -> DataFrame:
+    """Element rows of the snapshots whose verdict satisfies ``verdict``,
+    with the snapshot's columns and element count.  Only rejected snapshots
+    have rows with null ``pos``, so the element rows need no filter of their
+    own."""
+    chosen = landed.snapshots.where(verdict).select(*META, "n_elements")
+    return join_bounded(landed.elements, chosen, "snapshot_id", landed.count)
+
+
+def body_records(landed: Landed) -> DataFrame:
     """One typed row per element of each accepted body, pos = element index.
 
     Text fields keep strings exactly; a JSON number in a text field gives its
     literal text; an absent field or JSON null gives null.
     """
-    ok = assessed.where(F.col("reason").isNull())
-    exploded = ok.select(
-        "snapshot_id",
-        "source_id",
-        "fetched_at",
-        "landed_at",
-        F.posexplode("elements").alias("pos", "e"),
-    )
-    parsed = exploded.select(
+    rows = _elements_of(landed, F.col("reason").isNull())
+    parsed = rows.select(
         "snapshot_id",
         F.col("pos").cast("long").alias("pos"),
         F.from_json("e", ID_SCHEMA).getField("id").alias("id"),
@@ -113,20 +166,16 @@ def body_records(assessed: DataFrame) -> DataFrame:
     )
 
 
-def field_presence(assessed: DataFrame) -> DataFrame:
+def field_presence(landed: Landed) -> DataFrame:
     """Per body that is an array of objects and per field name occurring in
     it: elements carrying the field (JSON null counts) and all elements."""
-    arrays = assessed.where(
-        F.col("elements").isNotNull() & ~F.exists("keys", lambda k: k.isNull())
-    )
-    per_element = arrays.select(
+    arrays = F.col("reason").isNull() | (F.col("reason") != F.lit(NOT_JSON_ARRAY))
+    rows = _elements_of(landed, arrays).where(F.col("pos").isNotNull())
+    per_field = rows.select(
         "snapshot_id",
-        F.size("elements").cast("long").alias("records"),
-        F.explode("keys").alias("k"),
-    )
-    per_field = per_element.select(
-        "snapshot_id", "records", F.explode(F.array_distinct("k")).alias("field")
-    )
-    return per_field.groupBy("snapshot_id", "field").agg(
-        F.count(F.lit(1)).alias("present"), F.first("records").alias("records")
+        F.col("n_elements").cast("long").alias("records"),
+        F.explode(F.array_distinct("keys")).alias("field"),
     )
+    return per_field.groupBy("snapshot_id", "field", "records").agg(
+        F.count(F.lit(1)).alias("present")
+    ).select("snapshot_id", "field", "present", "records")
