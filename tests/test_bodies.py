@@ -5,9 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pyarrow.parquet as pq
+import pytest
 
 from ludex.schema import BODY_SCHEMA, RECORD_FIELDS
 from ludex.sources import bodies as B
+from ludex.sources import tables as T
+from tests.conftest import data_root
 
 T0 = dt.datetime(2026, 3, 1, 6, 0)
 
@@ -102,3 +108,21 @@ def test_field_presence_matches_plain_reading(spark):
             fields = sorted({k for e in arr for k in e})
             want += [(sid, f, sum(f in e for e in arr), len(arr)) for f in fields]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landed_tables_match_plain_reading(spark, folder):
+    root = os.path.join(data_root(), folder)
+    landed = B.assess_bodies(T.bodies(spark, root))
+    table = pq.read_table(os.path.join(root, "catalog_bodies.parquet")).to_pylist()
+    bodies = {r["snapshot_id"]: r["body"] for r in table}
+    got = {r.snapshot_id: (r.n_elements, r.reason) for r in landed.snapshots.collect()}
+    assert got == {sid: _verdict(body) for sid, body in bodies.items()}
+    want = [
+        (sid, pos, e.get("id"), *[_text(e.get(f)) for f in RECORD_FIELDS[1:]])
+        for sid, body in bodies.items()
+        if _verdict(body)[1] is None
+        for pos, e in enumerate(json.loads(body))
+    ]
+    got_rows = B.body_records(landed).select("snapshot_id", "pos", *RECORD_FIELDS).collect()
+    assert sorted(tuple(r) for r in got_rows) == sorted(want)
