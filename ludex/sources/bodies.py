@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.plans import join_bounded
+from ludex.plans import cut_lineage, join_bounded
 from ludex.schema import RECORD_FIELDS
 
 # Rejection reasons, checked in this order.
@@ -60,7 +60,7 @@ class Landed:
 
 
 def split_elements(bodies: DataFrame) -> DataFrame:
-    """One row per element of each distinct body, spread over tasks.
+    """One row per element of each landed snapshot, spread over tasks.
 
     A body that is not a JSON array becomes one null element, which the
     checks see as a non-object; an empty array keeps one row with null
@@ -70,11 +70,14 @@ def split_elements(bodies: DataFrame) -> DataFrame:
     below the shuffle, so the plan computes the split once and reuses the
     shuffle.
     """
-    texts = distinct_bodies(bodies.select("snapshot_id", "body"))
-    split = texts.select("snapshot_id", F.from_json("body", "array<string>").alias("a"))
+    split = bodies.select("snapshot_id", F.from_json("body", "array<string>").alias("a"))
     as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("string")))
     rows = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "e"))
-    spread = rows.repartition("snapshot_id", "pos")
+    # Repeated landings of a snapshot are identical copies, so they give
+    # identical element rows.  The shuffle by (snapshot, pos) brings those
+    # together, and dropping them there needs no shuffle of its own; the body
+    # texts themselves are never shuffled.
+    spread = rows.repartition("snapshot_id", "pos").dropDuplicates(["snapshot_id", "pos"])
     return spread.withColumn("keys", F.json_object_keys("e"))
 
 
@@ -117,12 +120,20 @@ def snapshot_verdicts(bodies: DataFrame, elements: DataFrame, count: int) -> Dat
     return per_snapshot.select(*META, n_elements.alias("n_elements"), reason.alias("reason"))
 
 
-def assess_bodies(bodies: DataFrame) -> Landed:
-    """Split landed bodies into elements and judge every snapshot."""
+def assess_bodies(bodies: DataFrame, materialize: bool = False) -> Landed:
+    """Split landed bodies into elements and judge every snapshot.
+
+    With ``materialize`` the element rows are written once to the shared
+    checkpoint folder, for jobs that read them in many Spark jobs (the daily
+    ingest): each later job reads the partitioned rows instead of splitting
+    the bodies again, and a lost executor never forces a re-split.
+    """
     # The verdicts hold one row per snapshot; counting the snapshot ids reads
     # only that column and bounds the broadcast of the verdicts.
     count = bodies.select("snapshot_id").distinct().count()
     elements = split_elements(bodies)
+    if materialize:
+        elements = cut_lineage(elements)
     return Landed(elements, snapshot_verdicts(bodies, elements, count), count)
 
 
