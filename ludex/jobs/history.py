@@ -52,8 +52,9 @@ _SAME = " AND ".join(
     for c in ("title", "genre", "platform", "publisher", "developer", "release_date", "description")
 )
 
-SNAPSHOT_KEY_CHANGES_SQL = f"""
-WITH ver AS ({sql.VERSIONS}),
+# Per applied snapshot and key, the key's row just before that snapshot: the
+# newest earlier accepted version, else the old catalog row.
+_PRIOR = """
 prior AS (
   SELECT v.snapshot_id AS after_id, v.game_id, p.* EXCLUDE (game_id, snapshot_id) FROM ver v
   JOIN (SELECT snapshot_id, game_id, title, genre, platform, publisher, developer,
@@ -63,13 +64,31 @@ prior AS (
                release_date, description FROM game_catalog) p
     ON p.game_id = v.game_id AND (p.snapshot_id IS NULL OR p.snapshot_id < v.snapshot_id)
   QUALIFY row_number() OVER (PARTITION BY v.snapshot_id, v.game_id
-                             ORDER BY p.snapshot_id DESC NULLS LAST) = 1)
+                             ORDER BY p.snapshot_id DESC NULLS LAST) = 1)"""
+
+SNAPSHOT_KEY_CHANGES_SQL = f"""
+WITH ver AS ({sql.VERSIONS}),{_PRIOR}
 SELECT v.snapshot_id, v.game_id,
        CASE WHEN p.game_id IS NULL THEN 'insert' WHEN {_SAME} THEN 'same' ELSE 'update' END AS change
 FROM ver v LEFT JOIN prior p ON p.after_id = v.snapshot_id AND p.game_id = v.game_id
 """
 
 
+def title_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per applied snapshot and key whose stripped title differs from the
+    key's row just before it: the old and the new title.  Renames in the
+    feed show up here; new keys do not."""
+    return H.title_changes(catalog_history(spark, root)[0])
+
+
+TITLE_CHANGES_SQL = f"""
+WITH ver AS ({sql.VERSIONS}),{_PRIOR}
+SELECT v.snapshot_id, v.game_id, p.title AS old_title, v.title AS new_title
+FROM ver v JOIN prior p ON p.after_id = v.snapshot_id AND p.game_id = v.game_id
+WHERE v.title IS DISTINCT FROM p.title
+"""
+
+
 def run_summary_history(spark: SparkSession, root: str) -> DataFrame:
     """Per applied snapshot: table size and latest ingest time right after it."""
     return H.summary_history(catalog_history(spark, root)[0])

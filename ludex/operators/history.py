@@ -103,6 +103,22 @@ def key_changes(h: History) -> DataFrame:
     )
 
 
+def title_changes(h: History) -> DataFrame:
+    """Per applied snapshot and overwritten key whose title differs from the
+    previous version's: the old and the new title."""
+    renamed = (
+        (F.col("tier") == BATCH_TIER)
+        & F.col("has_prev")
+        & ~F.col("title").eqNullSafe(F.col("prev.title"))
+    )
+    return h.chain.where(renamed).select(
+        "snapshot_id",
+        KEY,
+        F.col("prev.title").alias("old_title"),
+        F.col("title").alias("new_title"),
+    )
+
+
 def size_by_rank(h: History) -> DataFrame:
     """Per rank (0 = the catalog before any snapshot): keys inserted, keys
     overwritten and the table size right after it (running sum of inserts)."""
