@@ -5,8 +5,9 @@ set-based computation over key *versions*: per (snapshot, key) the winning row
 is the greatest pos, and per key the versions ordered by snapshot form a chain
 (the old catalog row first).  ``lag``/``lead`` over that chain give each
 version its predecessor and the rank at which it is replaced.  Windows are
-partitioned by key after per-snapshot deduplication, so a key repeated in
-every snapshot contributes one row per snapshot, not one per record.
+partitioned by key and a bucket of ranks after per-snapshot deduplication,
+so a key repeated in every snapshot contributes one row per snapshot, not one
+per record, and a very long chain is spread over many tasks.
 
 Per-snapshot figures (table size, latest ingest time, genre counts) are then
 running aggregates over one row per snapshot, or per (genre, snapshot) where a
@@ -58,8 +59,57 @@ class History:
     count: int  # number of applied snapshots
 
 
+# Ranks per bucket of a key's version chain.  The chain of a key that recurs
+# in every snapshot grows with the number of snapshots; bucketing bounds the
+# rows one window task holds for a key.
+CHAIN_BUCKET_RANKS = 1024
+
+
+def link_versions(versions: DataFrame, bucket_ranks: int = CHAIN_BUCKET_RANKS) -> DataFrame:
+    """Give every version of a key its predecessor's payload (``prev``),
+    whether it has one (``has_prev``) and the rank replacing it
+    (``next_rank``).
+
+    ``lag``/``lead`` run per (key, bucket of ``bucket_ranks`` ranks), so a
+    key with a very long chain is spread over many tasks.  A bucket's first
+    version takes its predecessor from the last version of the key's
+    previous non-empty bucket, and its last version the next rank from the
+    first of the following one: a window over one summary row per (key,
+    bucket), far fewer rows than the chain itself.
+    """
+    payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
+    rows = versions.withColumn("bucket", F.floor(F.col("rank") / F.lit(bucket_ranks)))
+    w = Window.partitionBy(KEY, "bucket").orderBy("rank")
+    local = (
+        rows.withColumn("prev_in", F.lag(payload).over(w))
+        .withColumn("has_prev_in", F.lag("rank").over(w).isNotNull())
+        .withColumn("next_in", F.lead("rank").over(w))
+    )
+    ends = rows.groupBy(KEY, "bucket").agg(
+        F.min("rank").alias("first_rank"),
+        F.max(F.struct(F.col("rank"), payload.alias("p"))).getField("p").alias("last"),
+    )
+    wb = Window.partitionBy(KEY).orderBy("bucket")
+    links = ends.select(
+        KEY,
+        "bucket",
+        F.lag("last").over(wb).alias("carry_prev"),
+        F.lead("first_rank").over(wb).alias("carry_next"),
+    )
+    first = ~F.col("has_prev_in")
+    return local.join(links, [KEY, "bucket"]).select(
+        *[c for c in versions.columns],
+        F.when(first, F.col("carry_prev")).otherwise(F.col("prev_in")).alias("prev"),
+        (F.col("has_prev_in") | F.col("carry_prev").isNotNull()).alias("has_prev"),
+        F.coalesce(F.col("next_in"), F.col("carry_next")).alias("next_rank"),
+    )
+
+
 def build_history(
-    base: DataFrame, accepted: DataFrame, order: tuple[str, ...] = ("snapshot_id",)
+    base: DataFrame,
+    accepted: DataFrame,
+    order: tuple[str, ...] = ("snapshot_id",),
+    bucket_ranks: int = CHAIN_BUCKET_RANKS,
 ) -> History:
     """Version chains with snapshots applied in ``order`` (ties by id)."""
     versions = snapshot_versions(accepted)
@@ -77,14 +127,7 @@ def build_history(
     new = ranked.select(
         F.lit(BATCH_TIER).alias("tier"), "rank", "snapshot_id", KEY, *PAYLOAD_COLUMNS
     )
-    w = Window.partitionBy(KEY).orderBy("rank")
-    prev = F.lag(F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])).over(w)
-    chain = (
-        old.unionByName(new)
-        .withColumn("prev", prev)
-        .withColumn("has_prev", F.lag("rank").over(w).isNotNull())
-        .withColumn("next_rank", F.lead("rank").over(w))
-    )
+    chain = link_versions(old.unionByName(new), bucket_ranks)
     return History(chain, ranks, count)
 
 
