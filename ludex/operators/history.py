@@ -65,11 +65,18 @@ class History:
 CHAIN_BUCKET_RANKS = 1024
 
 
-def link_versions(versions: DataFrame, bucket_ranks: int = CHAIN_BUCKET_RANKS) -> DataFrame:
+def link_versions(
+    versions: DataFrame, max_rank: int, bucket_ranks: int = CHAIN_BUCKET_RANKS
+) -> DataFrame:
     """Give every version of a key its predecessor's payload (``prev``),
     whether it has one (``has_prev``) and the rank replacing it
     (``next_rank``).
 
+    Ranks run from 0 to ``max_rank``, so no key has more than
+    ``max_rank + 1`` versions.  When that bound fits in one bucket, one
+    window per key does the work.  Otherwise the chain is bucketed as
+    described below.
+
     ``lag``/``lead`` run per (key, bucket of ``bucket_ranks`` ranks), so a
     key with a very long chain is spread over many tasks.  A bucket's first
     version takes its predecessor from the last version of the key's
@@ -78,6 +85,13 @@ def link_versions(versions: DataFrame, bucket_ranks: int = CHAIN_BUCKET_RANKS) -
     bucket), far fewer rows than the chain itself.
     """
     payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
+    if max_rank < bucket_ranks:
+        w = Window.partitionBy(KEY).orderBy("rank")
+        return (
+            versions.withColumn("prev", F.lag(payload).over(w))
+            .withColumn("has_prev", F.lag("rank").over(w).isNotNull())
+            .withColumn("next_rank", F.lead("rank").over(w))
+        )
     rows = versions.withColumn("bucket", F.floor(F.col("rank") / F.lit(bucket_ranks)))
     w = Window.partitionBy(KEY, "bucket").orderBy("rank")
     local = (
@@ -127,7 +141,7 @@ def build_history(
     new = ranked.select(
         F.lit(BATCH_TIER).alias("tier"), "rank", "snapshot_id", KEY, *PAYLOAD_COLUMNS
     )
-    chain = link_versions(old.unionByName(new), bucket_ranks)
+    chain = link_versions(old.unionByName(new), count, bucket_ranks)
     return History(chain, ranks, count)
 
 
