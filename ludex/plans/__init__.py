@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # their row count, checked at run time, stays under this bound.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Small sides cached by ``join_small`` since the last release.
+_cached_sides: list[DataFrame] = []
+
 
 def join_small(
     big: DataFrame,
@@ -29,11 +32,23 @@ def join_small(
     the planner, which shuffles both sides on the key.
     """
     small = small.cache()
+    _cached_sides.append(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
+def release_cached_sides() -> None:
+    """Drop the cache of every small side cached by ``join_small`` so far.
+
+    Called once a run or micro-batch has written its results, so a
+    long-running stream does not keep one set of cached sides per batch.  A
+    plan still referring to a released side recomputes it.
+    """
+    while _cached_sides:
+        _cached_sides.pop().unpersist()
+
+
 def join_bounded(
     big: DataFrame,
     small: DataFrame,

@@ -37,7 +37,7 @@ from ludex.functions import trunc_millis_ntz
 from ludex.operators import clean as C
 from ludex.operators import reports as R
 from ludex.operators.history import BASE_TIER, BATCH_TIER
-from ludex.plans import join_small
+from ludex.plans import join_small, release_cached_sides
 from ludex.schema import CATALOG_SCHEMA, KEY, PAYLOAD_COLUMNS, RAW_RECORD_SCHEMA
 from ludex.sources.landing import read_landing_stream
 from ludex.sources.store import CatalogStore
@@ -179,6 +179,7 @@ class RecordCatalogStream:
         table = self.store.read(batch_id + 1)
         for name, build in self.reports.items():
             build(table).write.mode("overwrite").parquet(self.report_path(name, batch_id + 1))
+        release_cached_sides()
 
     def report_path(self, name: str, version: int) -> str:
         return f"{self.root}/reports/{name}/v={version}"
