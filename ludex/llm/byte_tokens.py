@@ -35,7 +35,7 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 BLOCK_CHARS = 8 << 20
 DOCUMENTS_PER_GROUP = 4000
 
-PACKED = "key long, part long, doc_ids array<long>, sizes binary, data binary, words array<string>"
+PACKED = "key long, part long, doc_ids array<long>, sizes binary, data binary"
 
 
 def encode(documents: DataFrame, ranks: str) -> DataFrame:
@@ -79,11 +79,12 @@ def _encoding(path: str):
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.astype("<u4").tobytes(), 1)
+    """Compress 32-bit numbers byte by byte, the lowest bytes of all first, as the highest are mostly zero."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), "<u4")
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _explode(batches: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFrame]:
@@ -109,11 +110,13 @@ def _explode(batches: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFr
             data, sizes = _pack(places), np.array([len(x) for x in found])
             ids = some["doc_id"].tolist()
             key = int.from_bytes(crc32(data).to_bytes(4) + crc32(repr(ids).encode()).to_bytes(4)) >> 1
-            rows = [(key, -1, ids, _pack(sizes), data, None)]
+            rows = [(key, -1, ids, _pack(sizes), data)]
             borders = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0, True]) if len(words) else [0]
             for start, end in zip(borders[:-1], borders[1:]):
-                rows.append((-1 - int(group[order[start]]), key, None, None, None, words[order[start:end]].tolist()))
-            yield pd.DataFrame(rows, columns=["key", "part", "doc_ids", "sizes", "data", "words"])
+                some = words[order[start:end]].tolist()
+                spelled = zstandard.compress("".join(some).encode("utf-8", "surrogatepass"), 3)
+                rows.append((-1 - int(group[order[start]]), key, None, _pack(np.fromiter(map(len, some), np.int64, len(some))), spelled))
+            yield pd.DataFrame(rows, columns=["key", "part", "doc_ids", "sizes", "data"])
 
 
 def _encode_words(rows: pd.DataFrame, ranks: str) -> pd.DataFrame:
@@ -121,13 +124,15 @@ def _encode_words(rows: pd.DataFrame, ranks: str) -> pd.DataFrame:
     out, known = [], {}
     if rows["key"].iloc[0] < 0:
         encoded = _encoding(ranks).encode_ordinary
-        for group, block, words in zip(rows["key"], rows["part"], rows["words"]):
+        for group, block, sizes, data in zip(rows["key"], rows["part"], rows["sizes"], rows["data"]):
+            text, ends = zstandard.decompress(data).decode("utf-8", "surrogatepass"), np.cumsum(_unpack(sizes)).tolist()
+            words = [text[start:end] for start, end in zip([0, *ends], ends)]
             for word in words:
                 if word not in known:
                     known[word] = np.array(encoded(word), "<u4").tobytes()
             found = [known[word] for word in words]
             sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            out.append((block, -group, _pack(sizes), zstandard.compress(b"".join(found), 1)))
+            out.append((block, -group, _pack(sizes), _pack(np.frombuffer(b"".join(found), "<u4"))))
     return pd.DataFrame(out, columns=["key", "part", "sizes", "data"])
 
 
