@@ -32,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Python counts \x1c to \x1f as white space, SPLIT does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 DOCUMENTS_PER_GROUP = 4000
 
 PACKED = "key long, part long, doc_ids array<long>, sizes binary, data binary"
