@@ -9,11 +9,11 @@ from ludex.plans import cut_lineage
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each linked node with the smallest node that it can reach.
+    """Each node that can reach a smaller one, with the smallest that it can reach.
 
     ``links`` has columns ``a`` and ``b``; direction, repeats and links of a
     node with itself do not matter, and rows with a null are left out.  Returns
-    ``node`` and ``component``.  Nodes without a link to another node are absent.
+    ``node`` and ``component``.  The smallest node of a component has no row.
 
     Every round moves each node's links to its smallest neighbour, first from
     its larger neighbours, then from its smaller ones, until all links of a
