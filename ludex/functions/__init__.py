@@ -49,12 +49,18 @@ def parse_date_lenient(c: Column | str) -> Column:
 def trunc_millis_ntz(c: Column | str) -> Column:
     """Cut a timestamp without time zone to whole milliseconds (no rounding),
     independently of the session time zone."""
-    return F.to_timestamp_ntz(F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss.SSS"))
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 23).cast("timestamp_ntz")
 
 
 def format_iso(c: Column | str) -> Column:
-    """Render a date or timestamp as ISO-8601 text with milliseconds."""
-    return F.date_format(_col(c), ISO_MILLIS)
+    """Render a date or timestamp without time zone as ISO-8601 text with milliseconds.
+
+    The text form of such a time does not depend on the session time zone, so a
+    time that a zone skips in spring keeps its hour.
+    """
+    text = _col(c).cast("timestamp_ntz").cast("string")
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis)
 
 
 def parse_timestamp_lenient(c: Column | str) -> Column:

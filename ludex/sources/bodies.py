@@ -2,7 +2,7 @@
 
 A body is one fetched response: normally a JSON array of game objects stored
 in one cell.  Only the split of that array into element texts
-(``from_json(body, 'array<string>')``) has to run in the task that reads the
+(one ``from_json`` into variants) has to run in the task that reads the
 body.  The element texts are then shuffled once by (snapshot, position), so
 the per-element work (key lists, id checks, typed parsing) is spread over
 all tasks however few and large the bodies are.
@@ -34,6 +34,9 @@ BAD_ID = "bad_id"
 TEXT_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS) + ">"
 ID_SCHEMA = "struct<id: bigint>"
 
+WRAPPED_SCHEMA = "struct<b: array<variant>, end: boolean>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 META = ("snapshot_id", "source_id", "fetched_at", "landed_at")
 
 
@@ -70,9 +73,14 @@ def split_elements(bodies: DataFrame) -> DataFrame:
     below the shuffle, so the plan computes the split once and reuses the
     shuffle.
     """
-    split = bodies.select("snapshot_id", F.from_json("body", "array<string>").alias("a"))
-    as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("string")))
-    rows = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "e"))
+    # The parser ignores whatever follows a complete value.  A field after the
+    # body is read only if the body is one whole value, which rules that out.
+    wrapped = F.from_json(F.concat(F.lit('{"b":'), "body", F.lit(',"end":true}')), WRAPPED_SCHEMA, STRICT)
+    split = bodies.select("snapshot_id", F.when(wrapped["end"], wrapped["b"]).alias("a"))
+    as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("variant")))
+    values = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "v"))
+    is_object = F.schema_of_variant("v").startswith("OBJECT")
+    rows = values.select("snapshot_id", "pos", F.when(is_object, F.to_json("v")).alias("e"))
     # Repeated landings of a snapshot are identical copies, so they give
     # identical element rows.  The shuffle by (snapshot, pos) brings those
     # together, and dropping them there needs no shuffle of its own; the body

@@ -48,6 +48,12 @@ BODIES = {
     8: json.dumps([_obj(9), None]),
     9: json.dumps([_obj(10), 5]),
     10: json.dumps([_obj(11, id=11.5)]),
+    11: json.dumps([_obj(12)]) + " and more",
+    12: json.dumps([_obj(13)]) * 2,
+    13: json.dumps([_obj(14)]).replace('"', "'"),
+    14: json.dumps([_obj(15, rating=float("nan"))]),
+    15: json.dumps([json.dumps(_obj(16))]),
+    16: json.dumps([_obj(17, short_description="long " * 60_000)]),
 }
 
 
@@ -59,7 +65,7 @@ def _rows(spark):
 
 def _verdict(body: str):
     try:
-        arr = json.loads(body)
+        arr = json.loads(body, parse_constant=lambda name: json.loads(name.lower()))
     except json.JSONDecodeError:
         return None, B.NOT_JSON_ARRAY
     if not isinstance(arr, list) or not all(isinstance(e, dict) for e in arr):
