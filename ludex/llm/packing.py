@@ -195,13 +195,13 @@ class _WordIds(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # Words of letters alone need no search for word borders, which is most of the work.
+        # Words of letters alone, in normal form, need only lower case and no search for word borders.
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.normalizer = self.tokenizer.normalizer
+        self.letters.normalizer = normalizers.Lowercase()
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
