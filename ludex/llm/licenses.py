@@ -16,9 +16,10 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 
-from ludex.llm.near_text import SHINGLE, WordHashes
+from ludex.llm.near_text import SHINGLE
 
 VALUES = 40
 SHARE = 0.8
@@ -63,6 +64,16 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTIC
     return texts.mapInPandas(lambda batches: _found(batches, notices), "doc_id long, license string, share double, word long")
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed once; emptied when it holds too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 400_000:
+            self.clear()
+        self[word] = hashed = xxhash.xxh3_64_intdigest(word)
+        return hashed
+
+
 def _shingles(text: str | None, known: WordHashes) -> np.ndarray:
     """Hashes of all word shingles in the order of the text."""
     words = [w for w in (word.strip(b".,;:!?\"'()[]*#/-") for word in (text or "").encode("utf-8", "surrogatepass").lower().split()) if w]

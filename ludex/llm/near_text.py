@@ -36,6 +36,10 @@ BATCH = 24
 BLOCK = 128
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: A random number for each byte; A-Z have those of a-z, and white space has 0.
+_CODES = np.random.default_rng(SHINGLE).integers(1, 1 << 64, 256, dtype=np.uint64)
+_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
+_CODES[list(b" \t\n\v\f\r")] = 0
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -70,27 +74,31 @@ def band_rows(percent: int) -> int:
     return max(1, int(math.log(1 - MISS ** (1 / BANDS)) / math.log(min(percent, 99) / 100)))
 
 
-def shingles(text: str | None, known: WordHashes) -> np.ndarray:
+def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the word shingles of a text."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes(text)
     size = min(SHINGLE, len(hashes))
     if not size:
         return hashes
     mixed = np.zeros(len(hashes) - size + 1, np.uint64) + np.uint64(size)
     for k in range(size):
         mixed = (mixed ^ (mixed >> np.uint64(29))) * _SPREAD + hashes[k : len(hashes) - size + 1 + k]
-    return np.unique((mixed ^ (mixed >> np.uint64(32))) * _SPREAD)
+    mixed = np.sort((mixed ^ (mixed >> np.uint64(32))) * _SPREAD)
+    return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
-class WordHashes(dict):
-    """Hashes of words, each computed once; emptied when it holds too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        self[word] = hashed = xxhash.xxh3_64_intdigest(word)
-        return hashed
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word in the order of the text: a polynomial whose coefficients are the codes of its bytes."""
+    codes = _CODES[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)]
+    inside = codes != 0
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    sizes = edges[1::2] - edges[::2]
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    powers = np.cumprod(np.full(sizes.max(), _SPREAD))
+    return np.add.reduceat(codes[inside] * powers[place], first)
 
 
 def signature(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -120,12 +128,11 @@ def fewest_matches(size: int, percent: int) -> np.ndarray:
 
 
 def _digests(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    known = WordHashes()
     odd = np.random.default_rng(rows).integers(1, 1 << 63, (BANDS, rows), dtype=np.uint64) | np.uint64(1)
     for batch in batches:
         out = []
         for text in batch["text"]:
-            found = shingles(text, known)
+            found = shingles(text)
             bands = (signature(found, BANDS * rows).reshape(BANDS, rows) * odd).sum(1, dtype=np.uint64) * _SPREAD
             out.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), bands.view(np.int64)))
         yield pd.DataFrame(out, batch.index, ["n_shingles", "digest", "bands"]).assign(doc_id=batch["doc_id"])[["doc_id", "n_shingles", "digest", "bands"]]
@@ -156,9 +163,8 @@ def _confirmed(texts: DataFrame, family: DataFrame, rows: int, percent: int) ->
 
 
 def _signed(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    known = WordHashes()
     for batch in batches:
-        sets = [shingles(text, known) for text in batch.pop("text")]
+        sets = [shingles(text) for text in batch.pop("text")]
         values = [signature(found, BANDS * rows).astype(np.uint16).tobytes() for found in sets]
         yield batch.assign(values=values, hashes=[found.tobytes() for found in sets])
 
