@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludex.jobs import sql
-from ludex.jobs.cleaning import accepted_records
+from ludex.jobs.cleaning import clean_records
+from ludex.operators import clean as C
 from ludex.operators import history as H
 from ludex.sources import tables as T
 
 
 def catalog_history(spark: SparkSession, root: str) -> tuple[H.History, DataFrame]:
-    accepted = accepted_records(spark, root)
-    return H.build_history(T.catalog(spark, root), accepted), accepted
+    clean = clean_records(spark, root)
+    accepted = C.enforce_limits(clean)
+    applied = C.applied_snapshots(T.records(spark, root), clean)
+    return H.build_history(T.catalog(spark, root), accepted, applied=applied), accepted
 
 
 def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +25,7 @@ def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
 
 SNAPSHOT_CHANGE_COUNTS_SQL = f"""
 WITH ver AS ({sql.VERSIONS}),
-snaps AS (SELECT DISTINCT snapshot_id FROM ver),
+snaps AS ({sql.APPLIED}),
 before AS (
   SELECT s.snapshot_id, k.game_id FROM snaps s
   JOIN (SELECT game_id, NULL AS born FROM game_catalog
@@ -33,12 +36,13 @@ sizes AS (SELECT snapshot_id, count(*) AS n FROM before GROUP BY snapshot_id),
 marks AS (
   SELECT v.snapshot_id, b.game_id IS NOT NULL AS seen FROM ver v
   LEFT JOIN before b ON b.snapshot_id = v.snapshot_id AND b.game_id = v.game_id)
-SELECT m.snapshot_id,
+SELECT n.snapshot_id,
        count(*) FILTER (WHERE NOT seen) AS inserted,
        count(*) FILTER (WHERE seen) AS updated,
        coalesce(max(s.n), 0) - count(*) FILTER (WHERE seen) AS untouched
-FROM marks m LEFT JOIN sizes s ON s.snapshot_id = m.snapshot_id
-GROUP BY m.snapshot_id
+FROM snaps n LEFT JOIN marks m ON m.snapshot_id = n.snapshot_id
+LEFT JOIN sizes s ON s.snapshot_id = n.snapshot_id
+GROUP BY n.snapshot_id
 """
 
 
@@ -122,7 +126,7 @@ GATE_LOAD_RATIO_SQL = f"""
 WITH sizes AS (SELECT after_id AS snapshot_id, count(*) AS observed FROM ({sql.STATES}) GROUP BY after_id),
 tr AS (SELECT snapshot_id, count(*) AS transformed FROM ({sql.ACCEPTED}) GROUP BY snapshot_id)
 SELECT s.snapshot_id, 'load_ratio' AS check_name, s.observed,
-       (t.transformed * 9) / 10.0 AS threshold,
-       t.transformed = 0 OR s.observed * 10 >= t.transformed * 9 AS passed
-FROM sizes s JOIN tr t ON t.snapshot_id = s.snapshot_id
+       coalesce(t.transformed, 0) * 9 / 10.0 AS threshold,
+       s.observed * 10 >= coalesce(t.transformed, 0) * 9 AS passed
+FROM sizes s LEFT JOIN tr t ON t.snapshot_id = s.snapshot_id
 """

@@ -58,6 +58,12 @@ SELECT * FROM ({CLEAN}) c
 WHERE c.snapshot_id NOT IN (SELECT snapshot_id FROM ({CLEAN}) v WHERE {VIOLATION})
 """
 
+# Ids of those snapshots, also of ones that have no clean rows.
+APPLIED = f"""
+SELECT DISTINCT snapshot_id FROM catalog_records
+WHERE snapshot_id NOT IN (SELECT snapshot_id FROM ({CLEAN}) v WHERE {VIOLATION})
+"""
+
 CATALOG_COLUMNS_SQL = (
     "game_id, title, genre, platform, publisher, developer, release_date, description, ingested_at"
 )
@@ -105,7 +111,7 @@ QUALIFY row_number() OVER (PARTITION BY snapshot_id, game_id ORDER BY pos DESC)
 
 # The catalog right after each accepted snapshot, as (after_id, nine columns).
 STATES = f"""
-WITH ver AS ({VERSIONS}), snaps AS (SELECT DISTINCT snapshot_id AS after_id FROM ver)
+WITH ver AS ({VERSIONS}), snaps AS (SELECT snapshot_id AS after_id FROM ({APPLIED}))
 SELECT after_id, {CATALOG_COLUMNS_SQL} FROM (
   SELECT s.after_id, v.* FROM snaps s JOIN ver v ON v.snapshot_id <= s.after_id
   QUALIFY row_number() OVER (PARTITION BY s.after_id, v.game_id ORDER BY v.snapshot_id DESC) = 1

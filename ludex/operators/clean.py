@@ -154,6 +154,13 @@ def rejected_snapshots(clean: DataFrame) -> DataFrame:
     )
 
 
+def applied_snapshots(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Ids of the snapshots without any violation, with or without clean rows."""
+    bad = rejected_snapshots(clean).select("snapshot_id")
+    ids = raw.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()
+    return ids.join(bad, "snapshot_id", "left_anti")
+
+
 def enforce_limits(clean: DataFrame) -> DataFrame:
     """Keep the clean rows of snapshots without any violation.
 

@@ -124,10 +124,15 @@ def build_history(
     accepted: DataFrame,
     order: tuple[str, ...] = ("snapshot_id",),
     bucket_ranks: int = CHAIN_BUCKET_RANKS,
+    applied: DataFrame | None = None,
 ) -> History:
-    """Version chains with snapshots applied in ``order`` (ties by id)."""
+    """Version chains with snapshots applied in ``order`` (ties by id).
+
+    ``applied`` names the applied snapshots where some may have no clean rows;
+    without it, they are those of ``accepted``.
+    """
     versions = snapshot_versions(accepted)
-    ranks = snapshot_ranks(accepted, order).select("snapshot_id", "rank")
+    ranks = snapshot_ranks(accepted if applied is None else applied, order).select("snapshot_id", "rank")
     # the number of applied snapshots is one scalar, read on the driver
     count = ranks.count()
     ranked = join_small(versions, ranks, "snapshot_id")
@@ -183,6 +188,13 @@ def size_by_rank(h: History) -> DataFrame:
         F.count_if(~F.col("has_prev")).alias("inserted"),
         F.count_if(F.col("has_prev")).alias("updated"),
     )
+    # snapshots without clean rows change nothing, but have a size too
+    unchanged = h.ranks.select("rank", F.lit(0).alias("inserted"), F.lit(0).alias("updated"))
+    per_rank = (
+        per_rank.unionByName(unchanged)
+        .groupBy("rank")
+        .agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
+    )
     upto = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_rank.withColumn("total_after", F.sum("inserted").over(upto))
 
@@ -214,8 +226,8 @@ def latest_by_rank(h: History) -> DataFrame:
     rows of one snapshot share its ingest time, so snapshot-born versions are
     grouped by birth rank and old catalog rows by the rank that replaces them.
     Groups holding a version that is never replaced stay alive for good and
-    feed a running max; only groups that die are expanded over their
-    lifetime.
+    feed a running max; the lifetimes of groups that die are cut into blocks
+    of ranks.
     """
     forever = F.col("next_rank").isNull()
     ts = "timestamp_ntz"
@@ -239,23 +251,40 @@ def latest_by_rank(h: History) -> DataFrame:
     )
     # groups all of whose rows are replaced: alive in [birth, last_death)
     died = groups.where((F.col("tier") == BATCH_TIER) & ~F.col("kept"))
-    died_rows = _spans(died, "rank", "last_death").select("rank", "t")
-    old_died = (
-        old.where(~forever)
-        .groupBy("next_rank")
-        .agg(F.max("ingested_at").alias("t"))
-        .withColumn("born", F.lit(1))
+    old_died = old.where(~forever).groupBy("next_rank").agg(F.max("ingested_at").alias("t"))
+    spans = died.select(F.col("rank").alias("start"), F.col("last_death").alias("stop"), "t").unionByName(
+        old_died.select(F.lit(1).alias("start"), F.col("next_rank").alias("stop"), "t")
     )
-    old_died_rows = _spans(old_died, "born", "next_rank").select("rank", "t")
     return (
-        running.unionByName(died_rows)
-        .unionByName(old_died_rows)
-        .where(F.col("rank") > 0)
+        running.where(F.col("rank") > 0)
+        .unionByName(_greatest_over(spans, h.ranks, h.count))
         .groupBy("rank")
         .agg(F.max("t").alias("latest_ingest"))
     )
 
 
+def _greatest_over(spans: DataFrame, ranks: DataFrame, top: int) -> DataFrame:
+    """The values ``t`` of the spans [start, stop) that cover each rank up to
+    ``top``, reduced so that their greatest is among them.
+
+    A span is cut into aligned blocks whose lengths are powers of two, at most
+    two of each length, and a rank lies in one block of each length.  The rows
+    grow with the ranks times their logarithm, however long the spans are.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top.bit_length()))).alias("level")
+    cut = spans.select("start", "stop", "t", levels).select(
+        "level",
+        "t",
+        F.expr("shiftright(start + shiftleft(1, level) - 1, level)").alias("first"),
+        F.expr("shiftright(stop, level)").alias("end"),
+    )
+    ends = F.expr("array_compact(array(if(first % 2 = 1, first, null), if(end % 2 = 1, end - 1, null)))")
+    blocks = cut.where("first < end").select("level", F.explode(ends).alias("block"), "t")
+    greatest = blocks.groupBy("level", "block").agg(F.max("t").alias("t"))
+    own = ranks.select("rank", levels).withColumn("block", F.expr("shiftright(rank, level)"))
+    return own.join(greatest, ["level", "block"]).select("rank", "t")
+
+
 def summary_history(h: History) -> DataFrame:
     """Per applied snapshot: table size and latest ingest time right after it."""
     sizes = size_by_rank(h).where(F.col("rank") > 0).select("rank", "total_after")
@@ -272,7 +301,7 @@ def load_ratio_gates(h: History, accepted: DataFrame) -> DataFrame:
     clean row count (repeated keys included)."""
     transformed = accepted.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("transformed"))
     sizes = size_by_rank(h).where(F.col("rank") > 0).join(h.ranks, "rank")
-    both = sizes.join(transformed, "snapshot_id")
+    both = sizes.join(transformed, "snapshot_id", "left").fillna(0, ["transformed"])
     return both.select("snapshot_id", *load_ratio_columns("total_after", "transformed"))
 
 

@@ -117,24 +117,24 @@ def overtaken_snapshots(landed: DataFrame) -> DataFrame:
     """Snapshots that landed after some newer snapshot (greater id, strictly
     earlier landed_at), with the number of such newer snapshots.
 
-    Input: one row per snapshot.  A suffix minimum of landing times over
-    greater ids finds the overtaken snapshots first; only those are paired
-    with the newer snapshots that overtook them (a range condition, never all
-    pairs), and the pairs are counted.
+    Input: one row per snapshot.  In id order, any two snapshots lie in the two
+    halves of exactly one aligned block whose length is a power of two.  Within
+    each block, a running count by landing time gives every snapshot of the
+    older half the newer ones that landed before it, so no pairs are formed.
     """
-    later = Window.orderBy("snapshot_id").rowsBetween(1, Window.unboundedFollowing)
-    marked = landed.withColumn("first_later_landing", F.min("landed_at").over(later))
-    overtaken = marked.where(F.col("first_later_landing") < F.col("landed_at")).select(
-        "snapshot_id", "landed_at"
-    )
-    newer = landed.select(
-        F.col("snapshot_id").alias("newer_id"), F.col("landed_at").alias("newer_landed_at")
-    )
-    pairs = overtaken.join(
-        newer,
-        (F.col("newer_id") > F.col("snapshot_id"))
-        & (F.col("newer_landed_at") < F.col("landed_at")),
-    )
-    return pairs.groupBy("snapshot_id", "landed_at").agg(
-        F.count(F.lit(1)).alias("overtaken_by")
+    known = landed.where(F.col("snapshot_id").isNotNull() & F.col("landed_at").isNotNull())
+    placed = known.withColumn("place", F.dense_rank().over(Window.orderBy("snapshot_id")) - 1)
+    placed = placed.withColumn("last", F.max("place").over(Window.partitionBy()))
+    halves = placed.select("*", F.explode(F.expr("sequence(0, length(bin(last)) - 1)")).alias("level")).select(
+        "snapshot_id",
+        "landed_at",
+        "level",
+        F.expr("shiftright(place, level + 1)").alias("block"),
+        F.expr("shiftright(place, level) % 2").alias("newer"),
     )
+    # at equal times the older half comes first, so only strictly earlier landings count
+    earlier = Window.partitionBy("level", "block").orderBy("landed_at", "newer")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = halves.withColumn("n", F.sum("newer").over(earlier)).where(F.col("newer") == 0)
+    overtaken = counted.groupBy("snapshot_id", "landed_at").agg(F.sum("n").alias("overtaken_by"))
+    return overtaken.where(F.col("overtaken_by") > 0)

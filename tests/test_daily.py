@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ludex import daily
 from ludex.functions import format_iso, trunc_millis_ntz
-from ludex.schema import BODY_SCHEMA, CATALOG_COLUMNS
+from ludex.jobs.loading import create_catalog_table
+from ludex.schema import BODY_SCHEMA, CATALOG_COLUMNS, CATALOG_SCHEMA
 from ludex.sources import jdbc
 from ludex.sources.store import CatalogStore
 
@@ -64,3 +65,12 @@ def test_batch_outside_the_limits_is_refused_before_connecting(spark, row):
 def test_table_definition_follows_the_database():
     assert "description TEXT" in jdbc.create_statement("jdbc:postgresql://host/db", "games")
     assert "description CLOB" in jdbc.create_statement("jdbc:derby:memory:x", "games")
+
+
+def test_catalog_table_is_created_only_if_absent(spark, scratch_dir):
+    made = create_catalog_table(spark, scratch_dir)
+    assert made.count() == 0
+    assert [(f.name, f.dataType) for f in made.schema] == [(f.name, f.dataType) for f in CATALOG_SCHEMA]
+    row = (1, "Made Up", *[None] * 7)
+    spark.createDataFrame([row], made.schema).write.mode("overwrite").parquet(f"{scratch_dir}/game_catalog.parquet")
+    assert [tuple(r) for r in create_catalog_table(spark, scratch_dir).collect()] == [row]
