@@ -195,13 +195,12 @@ class _WordIds(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # Words of letters alone, in normal form, need only lower case and no search for word borders.
+        # Words of small letters alone, in normal form, need no normaliser and no search for word borders.
         self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.normalizer = normalizers.Lowercase()
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
@@ -211,7 +210,7 @@ class _WordIds(dict):
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, as unsigned little-endian 32-bit numbers."""
-        words = pc.split_pattern(texts, " ")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         found = self.look_up(coded.dictionary.to_pylist())
         ids, length = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -227,25 +226,25 @@ class _WordIds(dict):
         """The ids of each of some distinct words.  Letters are encoded apart from the marks that follow them."""
         if len(self) > 1_000_000:
             self.clear()
-        parts = {}
-        for word in words:
-            if word not in self:
-                stem = word.rstrip(MARKS)
-                parts[word] = (stem, word[len(stem) :]) if _letters(stem) else ("", word)
-        letters = dict.fromkeys(stem for stem, _ in parts.values() if stem)
+        new = [word for word in words if word not in self]
+        stems = [stem if _letters(stem) else "" for stem in (word.rstrip(MARKS) for word in new)]
+        letters = dict.fromkeys(stems)
+        letters.pop("", None)
         if letters:
-            ids = np.array(self.letters.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             letters = {stem: data[start:end] for stem, start, end in zip(letters, [0, *ends], ends, strict=False)}
-        others = list({other for _, other in parts.values()})
+        letters[""] = b""
+        rests = [word[len(stem) :] for word, stem in zip(new, stems)]
+        others = list(set(rests))
         others = {other: np.array(x.ids, "<u4").tobytes() for other, x in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))}
-        self.update((word, letters.get(stem, b"") + others[other]) for word, (stem, other) in parts.items())
+        self.update(zip(new, map(bytes.__add__, map(letters.__getitem__, stems), map(others.__getitem__, rests))))
         return list(map(self.__getitem__, words))
 
 
 def _letters(text: str) -> bool:
-    """Whether a word is letters alone, and stays so when it is normalised."""
-    return text.isalpha() and (text.isascii() or (text.lower().isalpha() and unicodedata.is_normalized("NFC", text)))
+    """Whether a word is letters alone, which the normaliser leaves as they are."""
+    return text.isalpha() and (text.isascii() or (text.lower() == text and unicodedata.is_normalized("NFC", text)))
 
 
 @functools.cache
