@@ -130,3 +130,48 @@ SELECT s.snapshot_id, 'load_ratio' AS check_name, s.observed,
        s.observed * 10 >= coalesce(t.transformed, 0) * 9 AS passed
 FROM sizes s LEFT JOIN tr t ON t.snapshot_id = s.snapshot_id
 """
+
+
+def genre_churn_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Per applied snapshot and genre: games that entered and left the genre."""
+    return H.genre_churn(catalog_history(spark, root)[0])
+
+
+GENRE_CHURN_BY_SNAPSHOT_SQL = f"""
+WITH ver AS ({sql.VERSIONS}),{_PRIOR},
+moved AS (
+  SELECT v.snapshot_id, v.genre, p.genre AS old, p.game_id IS NOT NULL AS had
+  FROM ver v LEFT JOIN prior p ON p.after_id = v.snapshot_id AND p.game_id = v.game_id
+  WHERE p.game_id IS NULL OR v.genre IS DISTINCT FROM p.genre)
+SELECT snapshot_id, genre, CAST(sum(i) AS BIGINT) AS games_entered, CAST(sum(o) AS BIGINT) AS games_left
+FROM (SELECT snapshot_id, genre, 1 AS i, 0 AS o FROM moved
+      UNION ALL SELECT snapshot_id, old, 0, 1 FROM moved WHERE had)
+GROUP BY snapshot_id, genre
+"""
+
+
+def game_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that the catalog overwrites: each game's content by period."""
+    return H.content_periods(catalog_history(spark, root)[0])
+
+
+_CONTENT = "title, genre, platform, publisher, developer, release_date, description"
+
+GAME_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT game_id, snapshot_id, ingested_at, {_CONTENT} FROM ({sql.VERSIONS})
+  UNION ALL SELECT game_id, NULL, ingested_at, {_CONTENT} FROM game_catalog),
+marked AS (
+  SELECT *, ROW({_CONTENT}) IS DISTINCT FROM lag(ROW({_CONTENT})) OVER w AS starts
+  FROM states WINDOW w AS (PARTITION BY game_id ORDER BY snapshot_id NULLS FIRST)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY game_id ORDER BY snapshot_id NULLS FIRST) AS version
+  FROM marked),
+periods AS (
+  SELECT game_id, version, arg_min(ingested_at, coalesce(snapshot_id, -1)) AS valid_from,
+         arg_max(ingested_at, coalesce(snapshot_id, -1)) AS last_seen, {_CONTENT}
+  FROM numbered GROUP BY game_id, version, {_CONTENT})
+SELECT game_id, version, valid_from,
+       lead(valid_from) OVER (PARTITION BY game_id ORDER BY version) AS valid_to, last_seen, {_CONTENT}
+FROM periods
+"""

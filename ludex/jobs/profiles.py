@@ -109,3 +109,29 @@ SELECT snapshot_id, count(*) AS rows,
        max(epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0 AS max_delay_s
 FROM catalog_records GROUP BY snapshot_id
 """
+
+
+def description_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: length quantiles of descriptions before and after cleaning."""
+    return P.description_lengths(T.records(spark, root))
+
+
+DESCRIPTION_LENGTH_PROFILE_SQL = """
+WITH texts AS (
+  SELECT snapshot_id, 'raw' AS stage, length(short_description) AS len FROM catalog_records
+  UNION ALL
+  SELECT snapshot_id, 'clean', length(short_description) FROM catalog_records
+  WHERE id IS NOT NULL AND title IS NOT NULL),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, stage ORDER BY len) AS place,
+         count(*) OVER (PARTITION BY snapshot_id, stage) AS n
+  FROM texts WHERE len IS NOT NULL)
+SELECT s.snapshot_id, s.stage, count(p.len) AS descriptions, min(len) AS min_length,
+       min(len) FILTER (WHERE place * 100 >= 50 * n) AS p50,
+       min(len) FILTER (WHERE place * 100 >= 90 * n) AS p90,
+       min(len) FILTER (WHERE place * 100 >= 99 * n) AS p99, max(len) AS max_length
+FROM (SELECT DISTINCT snapshot_id, stage
+      FROM catalog_records CROSS JOIN (VALUES ('raw'), ('clean')) v(stage)) s
+LEFT JOIN placed p ON p.snapshot_id = s.snapshot_id AND p.stage = s.stage
+GROUP BY s.snapshot_id, s.stage
+"""

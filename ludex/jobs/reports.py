@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,3 +151,17 @@ SELECT 'min_rows' AS check_name, count(*) AS observed, 100.0::DOUBLE AS threshol
        count(*) >= 100 AS passed
 FROM game_catalog
 """
+
+
+def stale_games_by_age(
+    spark: SparkSession, root: str, run_time: datetime = datetime(2026, 3, 2)
+) -> DataFrame:
+    """Catalog games by whole days since their last ingest, as seen at ``run_time``."""
+    return R.games_by_age(T.catalog(spark, root), run_time)
+
+
+STALE_GAMES_BY_AGE_SQL = """
+SELECT CAST(floor((epoch_us(TIMESTAMP '2026-03-02') - epoch_us(ingested_at)) / 86400000000) AS BIGINT)
+         AS days_since_ingest, count(*) AS game_count
+FROM game_catalog GROUP BY 1
+"""

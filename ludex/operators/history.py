@@ -338,3 +338,45 @@ def genre_share_by_rank(h: History, column: str = "genre") -> DataFrame:
         "game_count",
         percent_round("game_count", "total_after").alias("pct"),
     )
+
+
+def genre_churn(h: History) -> DataFrame:
+    """Per applied snapshot and genre: games that entered it and games that left it.
+
+    Snapshots and genres without any such game have no row.  A new game enters
+    its genre and leaves none.
+    """
+    moved = h.chain.where(
+        (F.col("tier") == BATCH_TIER)
+        & (~F.col("has_prev") | ~F.col("genre").eqNullSafe(F.col("prev.genre")))
+    )
+    entered = moved.select("snapshot_id", "genre", F.lit(1).alias("i"), F.lit(0).alias("o"))
+    left = moved.where("has_prev").select(
+        "snapshot_id", F.col("prev.genre").alias("genre"), F.lit(0).alias("i"), F.lit(1).alias("o")
+    )
+    return entered.unionByName(left).groupBy("snapshot_id", "genre").agg(
+        F.sum("i").alias("games_entered"), F.sum("o").alias("games_left")
+    )
+
+
+def content_periods(h: History) -> DataFrame:
+    """One row per game and period in which its content stayed the same.
+
+    Rows that repeat the content before them are dropped ahead of the window,
+    except a game's last one, which tells when its current content was last seen.
+    """
+    same = F.col("has_prev")
+    for c in CONTENT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev.{c}"))
+    ends = h.chain.withColumn("starts", ~same).where(F.col("starts") | F.col("next_rank").isNull())
+    w = Window.partitionBy(KEY).orderBy("rank")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = ends.withColumn("final", F.last("ingested_at").over(whole)).where("starts")
+    return starts.select(
+        KEY,
+        F.row_number().over(w).cast("long").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(w).alias("valid_to"),
+        F.coalesce(F.lead("prev.ingested_at").over(w), "final").alias("last_seen"),
+        *CONTENT_COLUMNS,
+    )

@@ -7,7 +7,7 @@ window runs over one row per snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.plans import join_small
@@ -138,3 +138,34 @@ def overtaken_snapshots(landed: DataFrame) -> DataFrame:
     counted = halves.withColumn("n", F.sum("newer").over(earlier)).where(F.col("newer") == 0)
     overtaken = counted.groupBy("snapshot_id", "landed_at").agg(F.sum("n").alias("overtaken_by"))
     return overtaken.where(F.col("overtaken_by") > 0)
+
+
+def description_lengths(raw: DataFrame) -> DataFrame:
+    """Per snapshot, exact length quantiles of descriptions in all rows and in clean rows.
+
+    Quantiles are read from counts per length, so repeated lengths are summed
+    before the shuffle and no snapshot's texts meet in one task.
+    """
+    length = F.char_length("short_description").cast("long")
+    known = F.col("short_description").isNotNull()
+    complete = F.col("id").isNotNull() & F.col("title").isNotNull()
+    counts = raw.groupBy("snapshot_id", length.alias("length")).agg(
+        F.count_if(known).alias("raw"), F.count_if(known & complete).alias("clean")
+    )
+    stages = counts.unpivot(["snapshot_id", "length"], ["raw", "clean"], "stage", "n")
+    w = Window.partitionBy("snapshot_id", "stage")
+    upto = w.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = stages.withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(w)})
+    occurs = F.col("n") > 0
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(occurs & (F.col("upto") * 100 >= F.col("total") * percent), F.col("length")))
+
+    return summed.groupBy("snapshot_id", "stage").agg(
+        F.sum("n").alias("descriptions"),
+        F.min(F.when(occurs, F.col("length"))).alias("min_length"),
+        quantile(50).alias("p50"),
+        quantile(90).alias("p90"),
+        quantile(99).alias("p99"),
+        F.max(F.when(occurs, F.col("length"))).alias("max_length"),
+    )

@@ -6,6 +6,8 @@ the aggregated rows, never re-scanned, and top-k uses ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,3 +63,15 @@ def run_summary(table: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_games"),
         F.max("ingested_at").alias("latest_ingest"),
     )
+
+
+def games_by_age(table: DataFrame, run_time: datetime) -> DataFrame:
+    """Games per number of whole days between their last ingest and ``run_time``.
+
+    Dates and times of day are compared apart, so the session time zone plays no part.
+    """
+    rows = table.select(F.lit(run_time.isoformat(" ")).cast("timestamp_ntz").alias("run"), "ingested_at")
+    days = """datediff(date(run), date(ingested_at)) - if(
+        ingested_at - cast(date(ingested_at) as timestamp_ntz) > run - cast(date(run) as timestamp_ntz), 1, 0)"""
+    age = F.expr(days).cast("long").alias("days_since_ingest")
+    return rows.groupBy(age).agg(F.count(F.lit(1)).alias("game_count"))
