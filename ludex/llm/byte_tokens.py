@@ -22,6 +22,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +91,9 @@ def _unpack(data: bytes) -> np.ndarray:
 def _explode(batches: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFrame]:
     """For each block of texts, a row with its word positions and a row for each group of its words.
 
-    Groups have the keys below 0.  The key of a block is a hash of its ids and
-    positions, so that a task that runs again makes the same rows.
+    Groups have the keys below 0.  The key of a block is a hash of its ids, words
+    and positions, so that a task that runs again makes the same rows, and only
+    equal blocks share a key.
     """
     for batch in batches:
         block = (batch["text"].str.len().cumsum() // BLOCK_CHARS).to_numpy()
@@ -109,7 +111,7 @@ def _explode(batches: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFr
             places = place[np.concatenate(found)]
             data, sizes = _pack(places), np.array([len(x) for x in found])
             ids = some["doc_id"].tolist()
-            key = int.from_bytes(crc32(data).to_bytes(4) + crc32(repr(ids).encode()).to_bytes(4)) >> 1
+            key = xxhash.xxh3_64_intdigest(repr((ids, [*numbers])).encode() + data) >> 1
             rows = [(key, -1, ids, _pack(sizes), data)]
             borders = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0, True]) if len(words) else [0]
             for start, end in zip(borders[:-1], borders[1:]):
@@ -120,9 +122,13 @@ def _explode(batches: Iterator[pd.DataFrame], groups: int) -> Iterator[pd.DataFr
 
 
 def _encode_words(rows: pd.DataFrame, ranks: str) -> pd.DataFrame:
-    """Encode each distinct word of a group once and answer every block that has some of them."""
+    """Encode each distinct word of a group once and answer every block that has some of them.
+
+    Equal blocks have the same key and share one answer.
+    """
     out, known = [], {}
     if rows["key"].iloc[0] < 0:
+        rows = rows.drop_duplicates("part")
         encoded = _encoding(ranks).encode_ordinary
         for group, block, sizes, data in zip(rows["key"], rows["part"], rows["sizes"], rows["data"]):
             text, ends = zstandard.decompress(data).decode("utf-8", "surrogatepass"), np.cumsum(_unpack(sizes)).tolist()

@@ -29,6 +29,17 @@ def test_byte_tokens_match_the_direct_encoding_and_decode_back(spark):
     assert byte_tokens.encode(documents(spark, TEXTS).limit(0), ranks).count() == 0
 
 
+def test_byte_tokens_of_repeated_rows_and_ids(spark, monkeypatch):
+    monkeypatch.setattr(byte_tokens, "DOCUMENTS_PER_GROUP", 4)
+    ranks = path("byte_bpe_50k.tiktoken")
+    other = [(text or "").replace("o", "u") for text in TEXTS]
+    tables = [documents(spark, texts) for texts in (TEXTS, TEXTS, other)]
+    rows = byte_tokens.encode(tables[0].union(tables[1]).union(tables[2]), ranks).collect()
+    direct = byte_tokens._encoding(ranks)
+    wanted = [(i, direct.encode_ordinary(t or "")) for texts in (TEXTS, TEXTS, other) for i, t in enumerate(texts)]
+    assert sorted((r.doc_id, list(r.ids)) for r in rows) == sorted(wanted)
+
+
 def test_pieces_hold_the_tokens_and_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer
 
