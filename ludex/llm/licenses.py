@@ -1,18 +1,21 @@
 """Finds license notices in documents.
 
-Each text is read through overlapping windows of several sizes.  A window that
-shares a MinHash value with a template of its size is a candidate, and the
-exact share of the template's five-word shingles in the window decides.
-
-Windows of a size serve templates of more than a quarter and at most half as
-many shingles.  Windows overlap by half, so one of them holds the whole notice
-and is at least a quarter like the template.  With 40 values, such a pair shares
-none with a probability of 0.75 ** 40, about one in 100,000.
+Notices come in two forms.  Most name their license, in any wording; patterns
+find these.  Others quote a passage of the license or its standard notice; they
+are found by the five-word shingles that they share with a known passage, so
+that small changes do no harm.
+
+Related licenses share most of their words.  So a passage also needs the words
+in braces, which tell its license apart, and of notices that overlap only the
+longest counts.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,14 +24,20 @@ from pyspark.sql import DataFrame
 
 from ludex.llm.near_text import SHINGLE
 
-VALUES = 40
 SHARE = 0.8
-SEGMENT = 1 << 15
+#: Marks that are taken off both ends of a word.
+MARKS = b".,;:!?\"'()[]{}*#/-"
 
-#: Notices that are commonly put into files and pages, by their SPDX license identifiers.
+_FREE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {%s} Public License as "
+    "published by the Free Software Foundation, either {version %s} of the License, or (at your option) any later version."
+)
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+
+#: Passages that are commonly put into files and pages, by their SPDX license identifiers.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, {Version 2.0}.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on "
         'an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ],
@@ -37,18 +46,98 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": ["This work is licensed under the {GNU General} Public License, {version 3}.", _FREE % ("GNU General", "3")],
+    "GPL-2.0": ["This work is licensed under the {GNU General} Public License, {version 2}.", _FREE % ("GNU General", "2")],
+    "LGPL-3.0": [_FREE % ("GNU Lesser General", "3")],
+    "LGPL-2.1": [_FREE % ("GNU Lesser General", "2.1")],
+    "AGPL-3.0": [_FREE % ("GNU Affero General", "3")],
+    "BSD-3-Clause": [_BSD],
+    "BSD-2-Clause": [
+        f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the {distribution. THIS SOFTWARE} IS PROVIDED BY"
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:"
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}.", "This work is licensed under a Creative Commons {Attribution-NonCommercial 4.0} International License."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}.", "This work is licensed under a Creative Commons {Attribution 4.0} International License."],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+}
+
+_VERSION = r"[ -]?(?:version |v ?)?"
+_GPL = r"(?:(?:gnu )?%sgeneral public licen[sc]e|(?:gnu )?%sgpl)" + _VERSION
+
+#: How licenses are named, in lower case and without marks around words.
+NAMES = {
+    "Apache-2.0": rf"apache(?: software)?(?: licen[sc]e)?{_VERSION}2(?:\.0)?",
+    "MIT": r"(?:mit|expat)(?: open source| software)?[ -]licen[sc]e",
+    "ISC": r"isc[ -]licen[sc]e",
+    "BSD-3-Clause": r"(?:bsd[ -](?:3|three)[ -]clause|(?:3|three)[ -]clause bsd|(?:new|modified|revised) bsd)",
+    "BSD-2-Clause": r"(?:bsd[ -](?:2|two)[ -]clause|(?:2|two)[ -]clause bsd|(?:simplified|freebsd) bsd)",
+    "MPL-2.0": rf"(?:mozilla public licen[sc]e|mpl){_VERSION}2(?:\.0)?",
+    "GPL-2.0": _GPL % ("", "") + r"2(?:\.0)?",
+    "GPL-3.0": _GPL % ("", "") + r"3(?:\.0)?",
+    "LGPL-2.1": _GPL % ("lesser ", "l") + r"2\.1",
+    "LGPL-3.0": _GPL % ("lesser ", "l") + r"3(?:\.0)?",
+    "AGPL-3.0": _GPL % ("affero ", "a") + r"3(?:\.0)?",
+    "CC0-1.0": r"(?:cc0|creative commons (?:zero|cc0))(?:[ -](?:v)?1\.0)?",
+    "Unlicense": r"unlicense",
 }
+for _kind, _words in {
+    "BY": "attribution", "BY-SA": "attribution[ -]share ?alike", "BY-ND": "attribution[ -]no ?deriv(?:ative)?s", "BY-NC": "attribution[ -]non-?commercial",
+    "BY-NC-SA": "attribution[ -]non-?commercial[ -]share ?alike", "BY-NC-ND": "attribution[ -]non-?commercial[ -]no ?deriv(?:ative)?s",
+}.items():
+    for _number in "34":
+        _short = _kind.lower().replace("-", "[ -]")
+        NAMES[f"CC-{_kind}-{_number}.0"] = rf"(?:cc[ -]{_short}|creative commons {_words})(?: international)?{_VERSION}{_number}(?:\.0)?"
+
+#: A name is a notice after one of these, so that a text about licenses has none.
+_LEAD = r"(?:under|(?:terms|conditions|provisions) of|licen[sc]e (?:or|and)|licen[sc]ed?|(?:spdx-license-)?identifier) (?:the |a |an )?"
+_HINT = re.compile(rb"licen|gpl|under (?:the |a |an )?(?:cc|creative|apache|mpl|mozilla|bsd)|identifier|(?:terms|conditions|provisions) of")
+
+
+class Match(NamedTuple):
+    """A notice with its number of words found, its share and the words from ``start`` to ``end``."""
+
+    words: int
+    share: float
+    start: int
+    end: int
+    license: str
+
+
+class Passage:
+    """The shingles of a passage, and for each phrase in braces those that hold it."""
+
+    def __init__(self, license: str, text: str, known: WordHashes) -> None:
+        self.license = license
+        shingles = _shingles(_words(text), known).tolist()
+        self.needed = []
+        for phrase in re.finditer(r"\{(.*?)\}", text):
+            first, size = len(_words(text[: phrase.start()])), len(_words(phrase[1]))
+            self.needed.append(set(shingles[max(0, first + size - SHINGLE) : first + 1]))
+        self.shingles = {shingle: at for at, shingle in reversed([*enumerate(shingles)])}
+
+    def matches(self, places: list[int], shingles: list[int]) -> Iterator[Match]:
+        """Where enough of the passage stands in its order, from the places of known shingles.
+
+        Shingles of one notice agree in where the passage would begin, up to the words put in or left out.
+        """
+        own = sorted((at - self.shingles[shingle], at, shingle) for at, shingle in zip(places, shingles) if shingle in self.shingles)
+        size, after, inside = len(self.shingles), 0, Counter()
+        for k, (begin, _, shingle) in enumerate(own):
+            while after < len(own) and own[after][0] <= begin + size // 4:
+                inside[own[after][2]] += 1
+                after += 1
+            if len(inside) >= SHARE * size and all(phrase & inside.keys() for phrase in self.needed):
+                found = [at for _, at, _ in own[k:after]]
+                yield Match(len(inside) + SHINGLE - 1, len(inside) / size, min(found), max(found) + SHINGLE, self.license)
+            inside[shingle] -= 1
+            if not inside[shingle]:
+                del inside[shingle]
 
 
 def find_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -> DataFrame:
@@ -56,9 +145,9 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTIC
 
     Words are compared without case and without marks around them.  Returns a
     row for each document and license found in it: ``doc_id``, ``license``,
-    ``share`` (of the best template's shingles, 0.8 or more) and ``word`` (about
-    where it is, as the number of words before its window).  Null and empty
-    texts have no licenses, and repeated rows give repeated results.
+    ``share`` (of the best passage's shingles, 0.8 or more, and 1 for a name) and
+    ``word`` (the number of words before it).  Null and empty texts have no
+    licenses, and repeated rows give repeated results.
     """
     texts = documents.select("doc_id", "text")
     return texts.mapInPandas(lambda batches: _found(batches, notices), "doc_id long, license string, share double, word long")
@@ -74,9 +163,12 @@ class WordHashes(dict):
         return hashed
 
 
-def _shingles(text: str | None, known: WordHashes) -> np.ndarray:
+def _words(text: str | None) -> list[bytes]:
+    return [w for w in (word.strip(MARKS) for word in (text or "").encode("utf-8", "surrogatepass").lower().split()) if w]
+
+
+def _shingles(words: list[bytes], known: WordHashes) -> np.ndarray:
     """Hashes of all word shingles in the order of the text."""
-    words = [w for w in (word.strip(b".,;:!?\"'()[]*#/-") for word in (text or "").encode("utf-8", "surrogatepass").lower().split()) if w]
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     mixed = np.zeros(max(0, len(hashes) - SHINGLE + 1), np.uint64)
     for k in range(SHINGLE if len(mixed) else 0):
@@ -84,45 +176,45 @@ def _shingles(text: str | None, known: WordHashes) -> np.ndarray:
     return mixed
 
 
-def _values(shingles: np.ndarray) -> np.ndarray:
-    seeds = np.random.default_rng(VALUES).integers(0, 1 << 32, (2, VALUES, 1), dtype=np.uint32)
-    return (shingles >> np.uint64(32)).astype(np.uint32) * (seeds[0] | np.uint32(1)) + seeds[1]
-
-
 def _found(batches: Iterator[pd.DataFrame], notices: Mapping[str, list[str]]) -> Iterator[pd.DataFrame]:
     known = WordHashes()
-    templates: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
-    for license, texts in notices.items():
-        for text in texts:
-            shingles = np.unique(_shingles(text, known))
-            half = 1 << (len(shingles) - 1).bit_length()
-            templates.setdefault(half, []).append((license, shingles, _values(shingles).min(1)))
-    largest = max(templates)
+    texts = [(license, text) for license, some in notices.items() for text in some]
+    passages = [Passage(license, text, known) for license, text in texts if len(_words(text)) >= SHINGLE]
+    # A notice of fewer words than a shingle is looked up whole.
+    short = [(license, b" ".join(_words(text))) for license, text in texts if len(_words(text)) < SHINGLE]
+    short = [(license, words, re.compile(rb"(?<!\S)" + re.escape(words) + rb"(?!\S)")) for license, words in short]
+    ids = {license: rf"(?:{name}|{re.escape(license.lower())})(?:-only|-or-later)?(?![\w.])" for license, name in NAMES.items()}
+    names = [(license, re.compile(rf"(?<!\S){_LEAD}{name}".encode())) for license, name in ids.items()]
+    wanted = np.array(sorted(set().union(*(passage.shingles for passage in passages))), np.uint64)
     for batch in batches:
         out = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            shingles, best = _shingles(text, known), {}
-            for start in range(0, len(shingles), SEGMENT):
-                part = shingles[start : start + SEGMENT + 2 * largest]
-                for license, share, at in _matches(part, templates):
-                    best[license] = max(best.get(license, (0, 0)), (share, -start - at))
-            out += [(doc_id, license, share, -at) for license, (share, at) in best.items()]
+            words = _words(text)
+            plain, matches = b" ".join(words), []
+            patterns = [(license, pattern) for license, phrase, pattern in short if phrase in plain]
+            patterns += names if _HINT.search(plain) else []
+            for license, pattern in patterns:
+                at = start = 0
+                for match in pattern.finditer(plain):
+                    start, at = start + plain.count(b" ", at, match.start()), match.start()
+                    size = match[0].count(b" ") + 1
+                    matches.append(Match(size, 1.0, start, start + size, license))
+            shingles = _shingles(words, known)
+            places = np.flatnonzero(np.isin(shingles, wanted))
+            if len(places):
+                hits = places.tolist(), shingles[places].tolist()
+                matches += [match for passage in passages for match in passage.matches(*hits)]
+            best = {}
+            for match in _apart(matches, len(words)):
+                best[match.license] = max(best.get(match.license, (0, 0)), (match.share, -match.start))
+            out += [(doc_id, license, share, -start) for license, (share, start) in best.items()]
         yield pd.DataFrame(out, columns=["doc_id", "license", "share", "word"])
 
 
-def _matches(shingles: np.ndarray, templates: dict[int, list]) -> Iterator[tuple[str, float, int]]:
-    """Templates found in some shingles, with their shares and places."""
-    least, half = _values(shingles), 1
-    while True:
-        windows = np.minimum(least[:, :-1], least[:, 1:]) if least.shape[1] > 1 else least
-        for license, wanted, values in templates.get(half, ()):
-            for window in np.flatnonzero((windows == values[:, None]).any(0)):
-                share = np.isin(wanted, shingles[window * half : (window + 2) * half]).mean()
-                if share >= SHARE:
-                    yield license, float(share), int(window * half)
-        half *= 2
-        if half > max(templates):
-            return
-        if least.shape[1] % 2:
-            least = np.concatenate([least, least[:, -1:]], 1)
-        least = np.minimum(least[:, ::2], least[:, 1::2])
+def _apart(matches: list[Match], words: int) -> Iterator[Match]:
+    """The longest match of each place."""
+    taken = np.zeros(words if matches else 0, bool)
+    for match in sorted(matches, key=lambda match: (-match.words, -match.share, match.start)):
+        if not taken[match.start : match.end].any():
+            taken[match.start : match.end] = True
+            yield match

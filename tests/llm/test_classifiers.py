@@ -74,6 +74,23 @@ def test_license_notices_are_found_wherever_they_stand(spark):
     assert found == {(len(ODD) + i, name) for i, name in enumerate(name for name, notices in licenses.NOTICES.items() for _ in notices)}
 
 
+def test_short_and_differently_worded_notices(spark):
+    worded = {
+        "(c) 2020 Somebody. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "all rights reserved": "LicenseRef-All-Rights-Reserved",
+        "You may use this file under the terms of the MIT license": "MIT",
+        "# SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "Shared under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "The data is published under CC0.": "CC0-1.0",
+        "distributed under the ISC license": "ISC",
+        "Everything here is released under the GPLv2": "GPL-2.0",
+    }
+    found = licenses.find_licenses(documents(spark, [*worded, "The MIT license is short, and all rights are reserved."])).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate(worded.values()))
+    assert len(found) == len(worded)
+
+
 def cheapest(roles):
     """Least cost over all ways to relabel, with the cost of each border between turns."""
     best = 1 << 40
