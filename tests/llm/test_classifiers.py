@@ -91,6 +91,20 @@ def test_short_and_differently_worded_notices(spark):
     assert len(found) == len(worded)
 
 
+def test_related_licenses_are_told_apart(spark):
+    free = licenses.NOTICES["GPL-3.0"][1]
+    texts = {
+        free.replace("version 3", "version 2"): ["GPL-2.0"],
+        free.replace("GNU General", "GNU Affero General"): ["AGPL-3.0"],
+        free.replace("GNU General", "GNU Lesser General"): ["LGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        free.replace("version 3", "version 2") + " " + free.replace("GNU General", "GNU Lesser General"): ["GPL-2.0", "LGPL-3.0"],
+        free.replace("any later", "some later"): ["GPL-3.0"],
+    }
+    found = licenses.find_licenses(documents(spark, [text.replace("{", "").replace("}", "") for text in texts])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, names in enumerate(texts.values()) for name in names]
+
+
 def cheapest(roles):
     """Least cost over all ways to relabel, with the cost of each border between turns."""
     best = 1 << 40
