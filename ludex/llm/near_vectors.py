@@ -1,13 +1,8 @@
-"""Near-duplicate embeddings found through navigable small-world graphs.
+"""Near-duplicate embeddings, found by comparing all vectors of a label.
 
-Vectors of a label are dealt into shards, and each shard gets a hierarchical
-graph.  Every vector queries its own shard and the shards before it, a block of
-queries at a time.  A beam walks down the layers of the graph; its hits are then
-followed from neighbour to neighbour as long as these are similar enough, so
-that a large group is found whole.
-
-An audit compares some queries with an exhaustive search of the shard.  While
-its recall is too low, the beam is doubled, up to the size of the shard.
+Vectors of a label are dealt into shards, and each pair of shards is a task of
+its own that multiplies the two as matrices.  No link is missed, and no task
+holds more than two shards.
 """
 
 from __future__ import annotations
@@ -23,10 +18,6 @@ from ludex.llm.components import components
 from ludex.plans import cut_lineage
 
 SHARD = 1024
-LINKS = 12
-BEAM = 16
-AUDITED = 24
-RECALL = 0.98
 
 FOUND = "vec_id long, partners long, root long"
 
@@ -41,7 +32,7 @@ def near_vectors(vectors: DataFrame, limit: float = 0.93) -> DataFrame:
     Returns for each row ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest id that links lead to) and
     ``kept`` (whether that is the vector itself).  Equal vectors count as one
-    while links are searched, and all of them count in ``n_links``.
+    while vectors are compared, and all of them count in ``n_links``.
     """
     rows = vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double")).alias("embedding"))
     sound = F.size("embedding") > 0
@@ -67,7 +58,7 @@ def _searched(first: DataFrame, limit: float) -> DataFrame:
     shards = first.groupBy("label").agg(F.ceil(F.count("*") / SHARD).alias("shards"))
     dealt = first.join(shards, "label")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
-    built = dealt.groupBy("label", "shard").applyInPandas(_built, "label string, shard long, ids binary, copies binary, size int, data binary, links binary")
+    built = dealt.groupBy("label", "shard").applyInPandas(_built, "label string, shard long, ids binary, copies binary, size int, data binary")
     built = cut_lineage(built)
     queries = built.select("label", F.col("shard").alias("from_shard"), F.col("ids").alias("from_ids"), F.col("copies").alias("from_copies"), F.col("data").alias("from_data"))
     pairs = built.join(queries, "label").where("from_shard <= shard")
@@ -75,151 +66,25 @@ def _searched(first: DataFrame, limit: float) -> DataFrame:
     return pairs.mapInPandas(lambda batches: _search(batches, limit), FOUND)
 
 
-class Graph:
-    """A hierarchical navigable small-world graph over unit vectors.
-
-    ``layers`` has the neighbours of every node, -1 where there are fewer.  The
-    bottom layer holds all nodes, and each layer above the first part of the one
-    below: nodes are in random order.
-    """
-
-    def __init__(self, data: np.ndarray, layers: list[np.ndarray]) -> None:
-        self.data, self.layers = data, layers
-
-    @classmethod
-    def build(cls, data: np.ndarray) -> Graph:
-        """Insert nodes in rounds that double the graph; each node links to the nearest of its beam."""
-        sizes = [len(data)]
-        while sizes[-1] > 4 * LINKS:
-            sizes.append(sizes[-1] // LINKS)
-        graph = cls(data, [])
-        for size in reversed(sizes):
-            layer = np.full((size, 2 * LINKS), -1, np.int32)
-            graph.layers.insert(0, layer)
-            done = 0
-            while done < size:
-                more = min(size, max(4 * LINKS, 2 * done))
-                fresh = np.arange(done, more)
-                if done == 0:
-                    near = np.argsort(-(data[fresh] @ data[fresh].T + np.where(np.eye(more), -9, 0)), 1)[:, :LINKS]
-                    near = near[:, : more - 1]
-                else:
-                    near = graph.beam(data[fresh], BEAM, done)[0][:, :LINKS]
-                graph._connect(layer, fresh, near)
-                done = more
-        return graph
-
-    def _connect(self, layer: np.ndarray, fresh: np.ndarray, near: np.ndarray) -> None:
-        """Link new nodes both ways.  A full node keeps its nearest links, and its oldest ones for the way far."""
-        layer[fresh, : near.shape[1]] = near
-        for node, others in zip(fresh, near):
-            for other in others[others >= 0]:
-                free = np.flatnonzero(layer[other] < 0)
-                if len(free):
-                    layer[other, free[0]] = node
-                else:
-                    late = layer[other, LINKS // 2 :]
-                    sims = self.data[late] @ self.data[other]
-                    if sims.min() < self.data[node] @ self.data[other]:
-                        late[sims.argmin()] = node
-
-    def beam(self, queries: np.ndarray, width: int, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Nodes and similarities of the best ``width`` nodes found for each query, among the first ``size``."""
-        size = size or len(self.layers[0])
-        start = min(len(self.layers[-1]), size)
-        seeds = np.arange(min(start, 4 * LINKS))
-        sims = queries @ self.data[seeds].T
-        nodes = np.broadcast_to(seeds, sims.shape)
-        for layer in reversed(self.layers):
-            nodes, sims = self._walk(layer, queries, nodes, sims, width, min(size, len(layer)))
-        return nodes, sims
-
-    def _walk(self, layer: np.ndarray, queries: np.ndarray, nodes: np.ndarray, sims: np.ndarray, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(queries))[:, None]
-        seen = np.zeros((len(queries), size + 1), bool)
-        seen[:, size] = True
-        seen[rows, np.where(nodes < 0, size, nodes)] = True
-        opened = nodes < 0
-        while True:
-            keep = np.argsort(-sims, 1, kind="stable")[:, :width]
-            nodes, sims, opened = nodes[rows, keep], sims[rows, keep], opened[rows, keep]
-            active = np.flatnonzero(~opened.all(1))
-            if not len(active):
-                return nodes, sims
-            best = np.argsort(opened[active], 1, kind="stable")[:, :2]
-            chosen = np.where(opened[active[:, None], best], -1, nodes[active[:, None], best])
-            opened[active[:, None], best] = True
-            near = np.where(chosen[:, :, None] < 0, -1, layer[chosen]).reshape(len(active), -1)
-            near = np.where((near < 0) | (near >= size), size, near)
-            near.sort(1)
-            near[:, 1:][near[:, 1:] == near[:, :-1]] = size
-            near[seen[active[:, None], near]] = size
-            seen[active[:, None], near] = True
-            more = np.full((len(queries), near.shape[1]), -1, np.int64)
-            more[active] = np.where(near == size, -1, near)
-            value = np.full(more.shape, -9.0)
-            at, place = np.nonzero(more >= 0)
-            value[at, place] = np.einsum("ij,ij->i", queries[at], self.data[more[at, place]])
-            nodes, sims = np.concatenate([nodes, more], 1), np.concatenate([sims, value], 1)
-            opened = np.concatenate([opened, more < 0], 1)
-
-    def within(self, queries: np.ndarray, limit: float, width: int) -> np.ndarray:
-        """Which nodes are at least ``limit`` similar to each query, as far as the graph leads there."""
-        nodes, sims = self.beam(queries, width)
-        hits, seen = np.zeros((2, len(queries), len(self.data)), bool)
-        row, column = np.nonzero((nodes >= 0) & (sims >= limit))
-        row, node = row, nodes[row, column]
-        while len(row):
-            hits[row, node] = seen[row, node] = True
-            near = self.layers[0][node]
-            fresh = np.zeros_like(seen)
-            fresh[np.repeat(row, near.shape[1])[near.ravel() >= 0], near[near >= 0]] = True
-            row, node = np.nonzero(fresh & ~seen)
-            seen[row, node] = True
-            close = np.einsum("ij,ij->i", queries[row], self.data[node]) >= limit
-            row, node = row[close], node[close]
-        return hits
-
-
-def search(graph: Graph, queries: np.ndarray, limit: float) -> np.ndarray:
-    """Which nodes are linked with each query; the beam widens until the audit finds enough of the links."""
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    wanted = queries[audited] @ graph.data.T >= limit
-    width = BEAM
-    while True:
-        hits = graph.within(queries, limit, width)
-        if (hits[audited] & wanted).sum() >= RECALL * wanted.sum() or width >= len(graph.data):
-            return hits
-        width *= 2
-
-
 def _built(shard: pd.DataFrame) -> pd.DataFrame:
-    """The graph of one shard, with its nodes in an order that a hash makes random."""
-    shard = shard.iloc[np.argsort(pd.util.hash_array(shard["vec_id"].to_numpy()), kind="stable")]
-    # Vectors of another length cannot be compared; each length has a graph of its own.
+    """The unit vectors of one shard, packed."""
+    # Vectors of another length cannot be compared; each length is packed on its own.
     out = []
     for _, some in shard.groupby(shard["embedding"].str.len()):
         data = np.stack(some["embedding"].to_numpy())
         data = data / np.abs(data).max(1, keepdims=True)
         data /= np.linalg.norm(data, axis=1, keepdims=True)
-        layers = Graph.build(data).layers
         ids, copies = some["vec_id"].to_numpy(np.int64), some["copies"].to_numpy(np.int64)
-        links = np.concatenate([np.array([len(layers), *map(len, layers)], np.int32), *[layer.ravel() for layer in layers]])
         key = f"{some['label'].iloc[0]} {data.shape[1]}"
-        out.append((key, some["shard"].iloc[0], ids.tobytes(), copies.tobytes(), data.shape[1], data.tobytes(), links.astype(np.int32).tobytes()))
-    return pd.DataFrame(out, columns=["label", "shard", "ids", "copies", "size", "data", "links"])
+        out.append((key, some["shard"].iloc[0], ids.tobytes(), copies.tobytes(), data.shape[1], data.tobytes()))
+    return pd.DataFrame(out, columns=["label", "shard", "ids", "copies", "size", "data"])
 
 
 def _search(batches: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for pair in batch.itertuples():
-            flat = np.frombuffer(pair.links, np.int32)
-            layers, at = [], 1 + flat[0]
-            for size in flat[1 : 1 + flat[0]]:
-                layers.append(flat[at : at + size * 2 * LINKS].reshape(size, 2 * LINKS))
-                at += size * 2 * LINKS
-            graph = Graph(np.frombuffer(pair.data).reshape(-1, pair.size), layers)
-            hits = search(graph, np.frombuffer(pair.from_data).reshape(-1, pair.size), limit)
+            data, others = (np.frombuffer(x).reshape(-1, pair.size) for x in (pair.data, pair.from_data))
+            hits = others @ data.T >= limit
             if same := pair.shard == pair.from_shard:
                 hits |= hits.T
                 np.fill_diagonal(hits, False)

@@ -83,3 +83,13 @@ def test_vector_links_match_exhaustive_search(spark, vectors, monkeypatch):
     assert (counts <= linked.sum(1)).all()
     assert counts.sum() >= 0.95 * linked.sum() > 0
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
+
+
+def test_no_link_is_missed_in_clusters(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(40, 64))[rng.integers(0, 40, 2000)] + 0.3 * rng.normal(size=(2000, 64))
+    data = np.concatenate([data, data + 0.1 * rng.normal(size=data.shape)])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(data)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.97).collect()
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((data @ data.T >= 0.97).sum(1) - 1))
