@@ -21,6 +21,8 @@ AT_ONCE = 8
 DRAWS = 14
 #: Hexadecimal digits of a sample in a fingerprint.
 DIGITS = 4
+#: Rows in a block of neighbouring documents, on average.
+BLOCK = 64
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,6 +58,8 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     the first as many, or all, of the next document in descending order of
     ``doc_id``; the first document follows the last.  Null texts count as empty,
     and rows without an id, which have no place in that order, are left out.
+    Different texts with the same id are neighbours, in an order set by a hash.
+    Rows that repeat both id and text count as one and give repeated results.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.
@@ -64,13 +68,14 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     kept = F.left("text", F.col("n_chars") - half)
     follows = follows.withColumn("n_chars", F.char_length("text")).withColumn("edited", F.concat(kept, F.left("next_text", half)))
-    both = follows.select("block", "doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = fingerprints(both, ["block", "doc_id", "version"]).groupBy("block", "doc_id")
+    both = follows.select("block", "row", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    prints = fingerprints(both, ["block", "row", "version"]).groupBy("block", "row")
     prints = prints.agg(*[F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(name) for v, name in enumerate(("fingerprint", "edited_fingerprint"))])
-    facts = follows.select("block", "doc_id", "next_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"))
-    found = cut_lineage(facts.join(prints, ["block", "doc_id"]))
-    after = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return found.join(after, "next_id").select(
+    facts = follows.select("block", "row", "next_block", "next_row", "doc_id", "copies", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"))
+    found = cut_lineage(facts.join(prints, ["block", "row"]))
+    after = found.select(F.col("block").alias("next_block"), F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    found = found.join(after, ["next_block", "next_row"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return found.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
@@ -99,31 +104,37 @@ def _score(hashed: Column, weight: Column, raw: Column, logs: Column) -> Column:
 
 
 def _with_next(texts: DataFrame) -> DataFrame:
-    """Add ``block``, ``next_id`` and ``next_text``, where next is the largest smaller id.
+    """Number the distinct rows by ``block`` and ``row``, with their ``copies``, and add the row before each as the next.
 
-    Texts are shuffled once, into blocks of neighbouring ids.  Only the last
-    text of a block travels again, to the first of the block after it.
+    Texts are shuffled once, into blocks of neighbouring ids.  A block begins at
+    each row that a hash picks, one of ``BLOCK``, so its size does not depend on
+    how the ids are spread.  Only the last text of a block travels again, to the
+    first of the block after it.
     """
-    low, high, rows = texts.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, 64 * ((high or 0) - (low or 0) + 1) // max(1, rows))
-    spark = texts.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // 5000)
-    texts = texts.withColumn("block", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width))).repartition(parts, "block")
-    order = Window.partitionBy("block").orderBy("doc_id")
-    near = texts.select("*", F.lag("doc_id").over(order).alias("before_id"), F.lag("text").over(order).alias("before_text"), F.lead("doc_id").over(order).alias("after_id"))
-    ends = near.where("after_id is null").select(F.col("block").alias("from_block"), F.col("doc_id").alias("end_id"), F.col("text").alias("end_text"))
-    links = _previous_blocks(texts.select("block").distinct())
-    ends = links.join(ends, "from_block").drop("from_block")
-    joined = near.join(ends, (F.col("block") == F.col("to_block")) & F.col("before_id").isNull(), "left")
-    return joined.select("block", "doc_id", "text", F.coalesce("before_id", "end_id").alias("next_id"), F.coalesce("before_text", "end_text").alias("next_text"))
-
-
-def _previous_blocks(blocks: DataFrame) -> DataFrame:
-    """Each block with the one before it; the first is preceded by the last."""
-    wide = F.floor(F.col("block") / 4096)
-    near = blocks.withColumn("wide", wide).withColumn("near", F.lag("block").over(Window.partitionBy("wide").orderBy("block")))
-    ends = blocks.groupBy(wide.alias("wide")).agg(F.max("block").alias("last"))
-    order = Window.orderBy("wide")
-    whole = Window.orderBy("wide").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.select("wide", F.coalesce(F.lag("last").over(order), F.last("last").over(whole)).alias("far"))
-    return near.join(ends, "wide").select(F.col("block").alias("to_block"), F.coalesce("near", "far").alias("from_block"))
+    texts = texts.withColumn("mark", F.xxhash64("text"))
+    key = F.struct("doc_id", "mark")
+    picked = F.when(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(BLOCK)) == 0, key)
+    # The smallest row begins the first block in any case.
+    begins = F.array_except(F.array_sort(F.collect_set(picked)), F.array(F.min(key)))
+    begins = cut_lineage(texts.agg(F.count("*").alias("rows"), begins.alias("begins")))
+    rows, last = begins.select("rows", F.size("begins")).first()
+    begins = begins.select("begins").scalar()
+    texts = texts.withColumn("block", F.lit(0))
+    for step in reversed([1 << k for k in range(last.bit_length())]):
+        further = F.get(begins, F.col("block") + F.lit(step - 1)) <= key
+        texts = texts.withColumn("block", F.when(further, F.col("block") + F.lit(step)).otherwise(F.col("block")))
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 5000)
+    same = Window.partitionBy("block", "doc_id", "mark")
+    texts = texts.repartition(parts, "block").withColumn("copies", F.count("*").over(same))
+    texts = texts.withColumn("copy", F.row_number().over(same.orderBy("mark"))).where("copy = 1")
+    order = Window.partitionBy("block").orderBy("doc_id", "mark")
+    near = texts.select("block", "doc_id", "copies", "text", F.row_number().over(order).alias("row"), F.lag("text").over(order).alias("before_text"), F.lead("doc_id").over(order).alias("after_id"))
+    follower = F.when(F.col("block") == last, 0).otherwise(F.col("block") + 1)
+    ends = near.where("after_id is null").select(follower.alias("to_block"), F.col("block").alias("end_block"), F.col("row").alias("end_row"), F.col("text").alias("end_text"))
+    joined = near.join(ends, (F.col("block") == F.col("to_block")) & (F.col("row") == 1), "left")
+    return joined.select(
+        "block", "row", "doc_id", "copies", "text",
+        F.coalesce("end_block", "block").alias("next_block"),
+        F.coalesce("end_row", F.col("row") - 1).alias("next_row"),
+        F.coalesce("before_text", "end_text").alias("next_text"),
+    )

@@ -93,3 +93,8 @@ def test_fingerprints_follow_the_edit_and_the_weighted_similarity(spark):
     assert abs(np.mean(errors)) < 0.08
     assert fingerprints.edited_fingerprints(documents(spark, TEXTS).limit(0)).count() == 0
     assert fingerprints.edited_fingerprints(documents(spark, ["alone"])).first().near_next == 1
+
+
+def test_blocks_stay_small_when_ids_are_far_apart(spark):
+    rows = spark.range(3000).selectExpr("id + if(id < 1500, 0, 1000000000000) doc_id", "string(id) text")
+    assert fingerprints._with_next(rows).groupBy("block").count().agg(F.max("count")).first()[0] < 10 * fingerprints.BLOCK
