@@ -98,3 +98,13 @@ def test_fingerprints_follow_the_edit_and_the_weighted_similarity(spark):
 def test_blocks_stay_small_when_ids_are_far_apart(spark):
     rows = spark.range(3000).selectExpr("id + if(id < 1500, 0, 1000000000000) doc_id", "string(id) text")
     assert fingerprints._with_next(rows).groupBy("block").count().agg(F.max("count")).first()[0] < 10 * fingerprints.BLOCK
+
+
+def test_fingerprints_of_repeated_rows_and_ids(spark):
+    once = documents(spark, [sentence(1), sentence(2), sentence(3)])
+    other = documents(spark, [sentence(3)], first=1)
+    single = {r.doc_id: r for r in fingerprints.edited_fingerprints(once).collect()}
+    twice = fingerprints.edited_fingerprints(once.union(once)).collect()
+    assert sorted(twice) == sorted([*single.values()] * 2)
+    mixed = fingerprints.edited_fingerprints(once.union(other)).collect()
+    assert sorted((r.doc_id, r.fingerprint) for r in mixed) == sorted([*((i, r.fingerprint) for i, r in single.items()), (1, single[2].fingerprint)])
