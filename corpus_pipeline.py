@@ -29,9 +29,16 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_text.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Rows with the same id are one document, and so are rows without an id that
+    have the same text.  The latter get large ids from a hash while groups are formed.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(F.coalesce("doc_id", hashed).alias("key"), F.struct(*docs.columns).alias("row"))
+    found = near_text.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), percent=80)
+    copies = found.where(~F.col("kept")).select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

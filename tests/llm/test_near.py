@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ludex.llm import near_text, near_vectors
 from ludex.llm.components import components
 from tests.llm.rows import ODD, documents, sentence
@@ -93,3 +94,10 @@ def test_no_link_is_missed_in_clusters(spark):
     found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.97).collect()
     data /= np.linalg.norm(data, axis=1, keepdims=True)
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate((data @ data.T >= 0.97).sum(1) - 1))
+
+
+def test_one_row_of_each_document_is_kept(spark):
+    rows = documents(spark, [sentence(1), sentence(2), sentence(1)])
+    nameless = documents(spark, [sentence(2), sentence(3), sentence(3), sentence(4)]).selectExpr("null", "text", "component_id", "block", "score")
+    kept = corpus_pipeline.keep_distinct(spark, rows.union(rows).union(nameless), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(sentence(1), 0), (sentence(2), 1), (sentence(3), None), (sentence(4), None)])
