@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import byte_tokens, chat, fingerprints, licenses, near_text, near_vectors, packing, quality, toxicity, urls
+from ludex.llm import byte_tokens, chat, fingerprints, licenses, near_text, near_vectors, packing, quality, token_files, toxicity, urls
+from ludex.plans import work_folder
 from ludex.sources.tables import read_table
 
 #: Which pages a crawl keeps, before the models judge the rest.
@@ -81,6 +82,13 @@ def format_conversations(spark: SparkSession, root: str) -> DataFrame:
     return chat.render_conversations(read_table(spark, root, "conversations"))
 
 
+def write_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes and checksums of the token ids of every document, read back from compressed files."""
+    folder = work_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), folder)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def tokenizer_path(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
