@@ -21,8 +21,9 @@ AT_ONCE = 8
 DRAWS = 14
 #: Hexadecimal digits of a sample in a fingerprint.
 DIGITS = 4
-#: Rows in a block of neighbouring documents, on average.
-BLOCK = 64
+#: Rows in a block of neighbouring documents, on average, and the most blocks, of which the driver plans with the borders.
+BLOCK = 512
+BLOCKS = 1 << 14
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,22 +108,24 @@ def _with_next(texts: DataFrame) -> DataFrame:
     """Number the distinct rows by ``block`` and ``row``, with their ``copies``, and add the row before each as the next.
 
     Texts are shuffled once, into blocks of neighbouring ids.  A block begins at
-    each row that a hash picks, one of ``BLOCK``, so its size does not depend on
+    each row that a hash picks, so its size does not depend on
     how the ids are spread.  Only the last text of a block travels again, to the
     first of the block after it.
     """
+    rows = texts.count()
+    size = max(BLOCK, rows // BLOCKS)
     texts = texts.withColumn("mark", F.xxhash64("text"))
     key = F.struct("doc_id", "mark")
-    picked = F.when(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(BLOCK)) == 0, key)
+    picked = F.when(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(size)) == 0, key)
     # The smallest row begins the first block in any case.
     begins = F.array_except(F.array_sort(F.collect_set(picked)), F.array(F.min(key)))
-    begins = cut_lineage(texts.agg(F.count("*").alias("rows"), begins.alias("begins")))
-    rows, last = begins.select("rows", F.size("begins")).first()
-    begins = begins.select("begins").scalar()
-    texts = texts.withColumn("block", F.lit(0))
-    for step in reversed([1 << k for k in range(last.bit_length())]):
-        further = F.get(begins, F.col("block") + F.lit(step - 1)) <= key
-        texts = texts.withColumn("block", F.when(further, F.col("block") + F.lit(step)).otherwise(F.col("block")))
+    begins = cut_lineage(texts.agg(begins.alias("begins")))
+    last = begins.select(F.size("begins")).first()[0]
+    # A row's block is the number of borders up to it, found by halving the steps.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(last, 1).bit_length()))])
+    texts = texts.crossJoin(F.broadcast(begins))
+    block = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("begins", at + step - 1) <= key, step).otherwise(0))
+    texts = texts.withColumn("block", block).drop("begins")
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 5000)
     same = Window.partitionBy("block", "doc_id", "mark")
     texts = texts.repartition(parts, "block").withColumn("copies", F.count("*").over(same))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm import words
-from ludex.llm.labels import labelled_texts
+from ludex.llm.labels import fit_on_sample
 
 BITS = 17
 SIZES = (3, 5)
@@ -61,7 +61,7 @@ class QualityModel(NamedTuple):
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", rows_per_class: int = 1500) -> QualityModel:
     """Fit on at most ``rows_per_class`` labelled documents of either class."""
-    return fit_texts(*labelled_texts(documents, labels, label, rows_per_class))
+    return fit_on_sample(documents, labels, label, rows_per_class, fit_texts)
 
 
 def fit_texts(texts: Sequence[str], labels: np.ndarray, epochs: int = 12, rate: float = 40.0, seed: int = 7) -> QualityModel:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm import words
-from ludex.llm.labels import labelled_texts
+from ludex.llm.labels import fit_on_sample
 
 WINDOW, STRIDE = 32, 24
 SIZES = (3, 4, 5, 6)
@@ -34,7 +34,7 @@ Weights = dict[str, np.ndarray]
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 1000) -> Weights:
     """Fit on at most ``rows_per_class`` labelled documents of either class."""
-    return fit_texts(*labelled_texts(documents, labels, label, rows_per_class))
+    return fit_on_sample(documents, labels, label, rows_per_class, fit_texts)
 
 
 def toxicity_score(weights: Weights, text: Column) -> Column:

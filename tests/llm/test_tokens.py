@@ -95,7 +95,16 @@ def test_fingerprints_follow_the_edit_and_the_weighted_similarity(spark):
     assert fingerprints.edited_fingerprints(documents(spark, ["alone"])).first().near_next == 1
 
 
-def test_blocks_stay_small_when_ids_are_far_apart(spark):
+def test_plan_does_not_grow_with_the_rows(spark):
+    sizes = []
+    for rows in (10_000, 250_000):
+        numbered = fingerprints._with_next(spark.range(rows).selectExpr("id doc_id", "'a b' text"))
+        sizes.append(len(numbered._jdf.queryExecution().executedPlan().toString()))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+def test_blocks_stay_small_when_ids_are_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK", 64)
     rows = spark.range(3000).selectExpr("id + if(id < 1500, 0, 1000000000000) doc_id", "string(id) text")
     assert fingerprints._with_next(rows).groupBy("block").count().agg(F.max("count")).first()[0] < 10 * fingerprints.BLOCK
 
