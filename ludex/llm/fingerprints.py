@@ -22,8 +22,8 @@ DRAWS = 14
 #: Hexadecimal digits of a sample in a fingerprint.
 DIGITS = 4
 #: Rows in a block of neighbouring documents, on average, and the most blocks, of which the driver plans with the borders.
-BLOCK = 512
-BLOCKS = 1 << 14
+BLOCK = 64
+BLOCKS = 1 << 15
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,9 +123,10 @@ def _with_next(texts: DataFrame) -> DataFrame:
     last = begins.select(F.size("begins")).first()[0]
     # A row's block is the number of borders up to it, found by halving the steps.
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(last, 1).bit_length()))])
-    texts = texts.crossJoin(F.broadcast(begins))
+    texts = texts.withColumn("begins", begins.select("begins").scalar())
     block = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("begins", at + step - 1) <= key, step).otherwise(0))
-    texts = texts.withColumn("block", block).drop("begins")
+    # A column that is never null needs no filter under the shuffle, which both uses below can then share.
+    texts = texts.withColumn("block", F.coalesce(block, F.lit(0))).drop("begins")
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 5000)
     same = Window.partitionBy("block", "doc_id", "mark")
     texts = texts.repartition(parts, "block").withColumn("copies", F.count("*").over(same))

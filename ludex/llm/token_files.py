@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,7 +40,7 @@ LEAST = 8
 #: Pairs are counted in a table of so many slots, as a power of two.
 SLOTS = 20
 #: Text that is tokenised together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Words whose ids a process remembers.
 KNOWN = 1_000_000
 DOCUMENTS_PER_PARTITION = 10_000
@@ -112,9 +113,9 @@ def compress(ids: np.ndarray) -> Grammar:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOTS)).astype(np.int64)
         count = np.bincount(slot, minlength=1 << SLOTS)
-        often = np.zeros(1 << SLOTS, bool)
-        often[np.argpartition(count, -share)[-share:]] = True
-        often &= count >= LEAST
+        # The lowest count that at most ``share`` slots reach.
+        reach = np.cumsum(np.bincount(np.minimum(count, SHARD >> 4))[::-1])[::-1]
+        often = count >= max(LEAST, np.searchsorted(-reach, -share))
         chosen = np.zeros(1 << SLOTS, np.uint64)  # the pair that its slot stands for
         chosen[slot] = pairs
         at = np.flatnonzero(often[slot] & (chosen[slot] == pairs))
@@ -178,6 +179,8 @@ class _Encoder:
         # Byte-level tokenizers spell each byte as a visible character: itself if it is one in Latin-1, else one from 256 on.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
         self.spelling = {b: 256 + k for k, b in enumerate(hidden)}
+        self.blank, self.feed = (chr(self.spelling[ord(c)]) for c in " \n")
+        self.model = self.tokenizer.model
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -209,14 +212,20 @@ class _Encoder:
         return ids[_stretches((np.cumsum(size) - size)[order], size[order])], np.r_[0, np.cumsum(size[order])]
 
     def _learn(self, word: str) -> None:
-        if not PLAIN.fullmatch(word):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isascii() and word[1:].isalpha() and word[0] == " ":
+            pieces = [word]
+        elif PLAIN.fullmatch(word):
+            pieces = PIECE.findall(word)
+        else:
+            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
             return
-        pieces = PIECE.findall(word)
         for piece in pieces:
             if piece not in self.known:
-                spelled = piece.encode().decode("latin-1").translate(self.spelling)
-                self.known[piece] = np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+                if piece.isascii():
+                    spelled = piece.replace(" ", self.blank).replace("\n", self.feed)
+                else:
+                    spelled = piece.encode().decode("latin-1").translate(self.spelling)
+                self.known[piece] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
         if len(pieces) != 1:
             self.known[word] = b"".join(map(self.known.__getitem__, pieces))
 

@@ -124,8 +124,8 @@ class _Lists:
 
     def common(self, places: np.ndarray, owner: np.ndarray, texts: int = 4) -> dict[str, np.ndarray]:
         """Which buckets occur in at least so many texts. The others keep no vector, or they would learn single texts by heart."""
-        pairs = np.unique(np.stack([np.repeat(owner, WINDOW), places.ravel()], 1)[places.ravel() >= 0], axis=0)
-        in_texts = np.bincount(pairs[:, 1], minlength=len(self.words))
+        pairs = (places + owner[:, None] * len(self.words))[places >= 0]
+        in_texts = np.bincount(np.unique(pairs) % len(self.words), minlength=len(self.words))
         grams = np.bincount(self.grams.bucket, in_texts[self.grams.word], 1 << BITS)
         return {"grams": grams >= texts, "words": np.bincount(self.words, in_texts, 1 << BITS) >= texts}
 
