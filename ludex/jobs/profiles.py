@@ -8,6 +8,7 @@ from ludex.jobs import sql
 from ludex.jobs.cleaning import accepted_records, clean_records
 from ludex.operators import profile as P
 from ludex.operators import quality as Q
+from ludex.plans import work_folder
 from ludex.sources import tables as T
 
 
@@ -44,6 +45,14 @@ def approx_distinct_games(spark: SparkSession, root: str) -> DataFrame:
     return P.approx_distinct_games(T.records(spark, root))
 
 
+def distinct_games_by_range(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Estimated distinct games between any two fetch days.  The days' sketches are
+    stored under ``work_root`` once, and every range is answered from them."""
+    stored = f"{(work_root or work_folder(spark, 'sketches')).rstrip('/')}/games_by_day"
+    P.daily_game_sketches(T.records(spark, root)).write.mode("overwrite").parquet(stored)
+    return P.distinct_games_by_range(spark.read.parquet(stored))
+
+
 def duplicate_keys_per_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return P.duplicate_keys_per_snapshot(clean_records(spark, root))
 

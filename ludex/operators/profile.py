@@ -37,6 +37,24 @@ def approx_distinct_games(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
     return raw.agg(F.approx_count_distinct("id", rsd).cast("double").alias("games_estimate"))
 
 
+def daily_game_sketches(raw: DataFrame, bits: int = 14) -> DataFrame:
+    """Per fetch day, a sketch of the distinct ids, which can be merged with those of
+    other days.  A sketch has about ``2**bits`` bytes at most and a standard error of
+    ``0.83 / sqrt(2**bits)``, 0.65% by default."""
+    return raw.groupBy(F.to_date("fetched_at").alias("day")).agg(F.hll_sketch_agg("id", bits).alias("sketch"))
+
+
+def distinct_games_by_range(sketches: DataFrame) -> DataFrame:
+    """Estimates for every range of days, from the days' sketches alone.
+
+    A range is the one that ends a day earlier, merged with one more sketch."""
+    days = sketches.agg(F.array_sort(F.collect_set("day"))).scalar()  # one value per day
+    ranges = sketches.withColumn("days", days).select("day", "sketch", F.explode("days").alias("from_day")).where("from_day <= day")
+    upto = Window.partitionBy("from_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(upto)).cast("double")
+    return ranges.select("from_day", F.col("day").alias("to_day"), estimate.alias("games_estimate"))
+
+
 VERSION_COLUMNS = ("title", "genre", "platform", "publisher", "developer", "release_date", "description")
 
 

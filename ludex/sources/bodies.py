@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.plans import cut_lineage, join_bounded
@@ -73,10 +73,12 @@ def split_elements(bodies: DataFrame) -> DataFrame:
     below the shuffle, so the plan computes the split once and reuses the
     shuffle.
     """
-    # The parser ignores whatever follows a complete value.  A field after the
-    # body is read only if the body is one whole value, which rules that out.
+    # The parser ignores whatever follows a complete value.  So the body is read
+    # with something after it, once in an object and once in an array.  Text that
+    # ends its value early can't fit into both.
     wrapped = F.from_json(F.concat(F.lit('{"b":'), "body", F.lit(',"end":true}')), WRAPPED_SCHEMA, STRICT)
-    split = bodies.select("snapshot_id", F.when(wrapped["end"], wrapped["b"]).alias("a"))
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",true]"))) == 2
+    split = bodies.select("snapshot_id", F.when(wrapped["end"] & alone, wrapped["b"]).alias("a"))
     as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("variant")))
     values = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "v"))
     is_object = F.schema_of_variant("v").startswith("OBJECT")
@@ -198,3 +200,32 @@ def field_presence(landed: Landed) -> DataFrame:
     return per_field.groupBy("snapshot_id", "field", "records").agg(
         F.count(F.lit(1)).alias("present")
     ).select("snapshot_id", "field", "present", "records")
+
+
+def field_types(landed: Landed) -> DataFrame:
+    """Per body that is an array of objects and per top-level field: the sorted
+    JSON types of its values.  JSON null is no type."""
+    arrays = F.col("reason").isNull() | (F.col("reason") != F.lit(NOT_JSON_ARRAY))
+    rows = _elements_of(landed, arrays).select("snapshot_id", "source_id", F.from_json("e", "map<string, variant>").alias("fields"))
+    values = rows.select("snapshot_id", "source_id", F.explode("fields").alias("field", "value"))
+    found = F.schema_of_variant("value")
+    kind = F.when(found.startswith("ARRAY"), "array").when(found.startswith("OBJECT"), "object")
+    kind = kind.when(found == "BOOLEAN", "boolean").when(found == "STRING", "string").when(found != "VOID", "number")
+    types = F.array_sort(F.collect_set(kind))
+    return values.groupBy("snapshot_id", "source_id", "field").agg(types.alias("types")).where(F.size("types") > 0)
+
+
+def field_type_changes(landed: Landed) -> DataFrame:
+    """Fields whose JSON types differ from those in the feed's snapshot before,
+    among the snapshots in which the field has a type."""
+    before = Window.partitionBy("source_id", "field").orderBy("snapshot_id")  # one row per snapshot
+    types = field_types(landed).withColumn("types", F.array_join("types", ","))
+    compared = types.select(
+        "snapshot_id",
+        "field",
+        "source_id",
+        "types",
+        F.lag("snapshot_id").over(before).alias("previous_snapshot_id"),
+        F.lag("types").over(before).alias("previous_types"),
+    )
+    return compared.where(F.col("types") != F.col("previous_types"))

@@ -53,6 +53,10 @@ BODIES = {
     13: json.dumps([_obj(14)]).replace('"', "'"),
     14: json.dumps([_obj(15, rating=float("nan"))]),
     15: json.dumps([json.dumps(_obj(16))]),
+    17: json.dumps([_obj(18)]) + ',"x":1',
+    18: json.dumps([_obj(19)]) + ',"b":[' + json.dumps(_obj(20)) + "]",
+    19: json.dumps([_obj(21)]) + ',"end":true} junk',
+    20: json.dumps([_obj(22)]) + ",true] junk",
     16: json.dumps([_obj(17, short_description="long " * 60_000)]),
 }
 
