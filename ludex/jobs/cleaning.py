@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludex.functions import format_iso, normalize_category, parse_date_lenient
 from ludex.jobs import sql
 from ludex.operators import clean as C
+from ludex.plans import work_folder
 from ludex.sources import tables as T
 
 
@@ -80,9 +81,12 @@ WHERE id IS NOT NULL AND title IS NOT NULL
 """
 
 
-def incomplete_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The records dropped for a missing id or title, with the reason."""
-    return C.quarantine_incomplete(T.records(spark, root))
+def incomplete_record_quarantine(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """The records dropped for a missing id or title, with the reason.  The whole
+    records are kept in ``incomplete_records`` under ``work_root``."""
+    stored = f"{(work_root or work_folder(spark, 'quarantine')).rstrip('/')}/incomplete_records"
+    C.quarantine_incomplete(T.records(spark, root)).write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored).select("snapshot_id", "pos", "reason")
 
 
 INCOMPLETE_RECORD_QUARANTINE_SQL = """

@@ -71,13 +71,13 @@ def drop_incomplete(df: DataFrame, id_col: str = "id", title_col: str = "title")
 
 
 def quarantine_incomplete(raw: DataFrame) -> DataFrame:
-    """The rows ``drop_incomplete`` removes, with the reason."""
+    """The rows ``drop_incomplete`` removes, whole, with the reason."""
     reason = (
         F.when(F.col("id").isNull() & F.col("title").isNull(), "null_id_and_title")
         .when(F.col("id").isNull(), "null_id")
         .otherwise("null_title")
     )
-    return raw.where(is_incomplete()).select("snapshot_id", "pos", reason.alias("reason"))
+    return raw.where(is_incomplete()).withColumn("reason", reason)
 
 
 def clean_columns(raw: DataFrame) -> list[Column]:

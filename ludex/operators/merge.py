@@ -11,8 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from ludex.schema import CATALOG_COLUMNS, KEY, PAYLOAD_COLUMNS
+from ludex.schema import CATALOG_COLUMNS, CATALOG_SCHEMA, KEY, PAYLOAD_COLUMNS
+
+# Landing time, snapshot and position of the record that wrote a row; null in rows of the starting catalog.
+ORDER = ("o_landed", "o_snap", "o_pos")
+CHANGE_SCHEMA = StructType(
+    [
+        *CATALOG_SCHEMA.fields,
+        StructField("o_landed", TimestampNTZType()),
+        StructField("o_snap", LongType()),
+        StructField("o_pos", LongType()),
+    ]
+)
 
 
 def _winner(df: DataFrame, order: list, key: str = KEY) -> DataFrame:
@@ -60,3 +72,31 @@ def upsert_by_key(
         *[F.col(c) for c in CATALOG_COLUMNS],
     )
     return _winner(old.unionByName(new), [F.col("t")] + [F.col(k) for k in keys], key)
+
+
+def starting_rows(table: DataFrame) -> DataFrame:
+    """Catalog rows with the ``ORDER`` columns, null unless the table has them."""
+    orders = [F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_SCHEMA[-3:]]
+    return table.select(*CATALOG_COLUMNS, *orders)
+
+
+def changed_rows(accepted: DataFrame) -> DataFrame:
+    """One row per game in the clean rows of some snapshots, the one that landed last."""
+    return last_landed(
+        accepted.select(
+            *CATALOG_COLUMNS,
+            F.col("landed_at").alias("o_landed"),
+            F.col("snapshot_id").alias("o_snap"),
+            F.col("pos").alias("o_pos"),
+        )
+    )
+
+
+def last_landed(rows: DataFrame) -> DataFrame:
+    """Per key the row of the latest-arriving snapshot (greatest ``ORDER``);
+    rows of the starting catalog lose to any snapshot row.  One aggregation by
+    key, partial on the map side."""
+    packed = F.struct(F.col("o_snap").isNotNull().alias("t"), *ORDER, *PAYLOAD_COLUMNS)
+    return rows.groupBy(KEY).agg(F.max(packed).alias("w")).select(
+        KEY, *[F.col(f"w.{c}").alias(c) for c in PAYLOAD_COLUMNS], *[F.col(f"w.{c}").alias(c) for c in ORDER]
+    )

@@ -41,6 +41,25 @@ def test_failed_gate_keeps_the_load_and_skips_the_report(spark, scratch_dir):
     assert (report.refreshed, report.summary, report.genres, report.platforms) == (None,) * 4
 
 
+def test_reports_show_the_catalog_after_the_last_passing_snapshot(spark, scratch_dir):
+    """The second snapshot repeats one game so often that the catalog looks too small for it."""
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    bodies = landed(spark, 1, "Good").union(landed(spark, 2, "Bad", [1000] * 400))
+    report = daily.run_catalog_ingest(spark, bodies, store, scratch_dir)
+    assert {row.snapshot_id: row.ratio_passed for row in report.run_log.collect()} == {1: True, 2: False}
+    assert report.table.count() == 121
+    assert report.summary.first().total_games == 120
+    assert spark.read.parquet(f"{scratch_dir}/derived/run_summary").first().total_games == 120
+
+
+def test_snapshot_seen_late_does_not_replace_newer_rows(spark, scratch_dir):
+    store = CatalogStore(spark, f"{scratch_dir}/catalog")
+    daily.run_catalog_ingest(spark, landed(spark, 2, "New"), store, scratch_dir)
+    report = daily.run_catalog_ingest(spark, landed(spark, 1, "Old", range(100, 130)), store, scratch_dir)
+    titles = {row.game_id: row.title.split()[0] for row in report.table.collect()}
+    assert titles == dict.fromkeys(range(1, 121), "New") | dict.fromkeys(range(121, 130), "Old")
+
+
 def test_times_keep_their_hour_in_a_zone_with_summer_time(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
