@@ -85,6 +85,12 @@ def test_short_and_differently_worded_notices(spark):
         "The data is published under CC0.": "CC0-1.0",
         "distributed under the ISC license": "ISC",
         "Everything here is released under the GPLv2": "GPL-2.0",
+        "Released under the 3-clause BSD.": "BSD-3-Clause",
+        "Distributed under the new BSD terms.": "BSD-3-Clause",
+        "Available under MIT.": "MIT",
+        "Copying is permitted under the terms of the GNU Free Documentation License, Version 1.2 or any later version": "GFDL-1.2",
+        "made available under the Eclipse Public License v2.0": "EPL-2.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Licence": "CC-BY-NC-SA-4.0",
     }
     found = licenses.find_licenses(documents(spark, [*worded, "The MIT license is short, and all rights are reserved."])).collect()
     assert {r.doc_id: r.license for r in found} == dict(enumerate(worded.values()))
@@ -105,6 +111,33 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, names in enumerate(texts.values()) for name in names]
 
 
+def test_windows_retrieve_every_damaged_notice():
+    known = licenses.WordHashes()
+    passages = [licenses.Passage(name, text, known) for name, texts in licenses.NOTICES.items() for text in texts]
+    windows = [licenses.Windows([passage]) for passage in passages]
+    rng, texts, held, missing = random.Random(1), [], [], 0
+    for passage, text in zip(passages, (text for texts in licenses.NOTICES.values() for text in texts)):
+        for turn in range(40):
+            words = text.split()
+            if damaged := turn % 2 and len(words) > 20:
+                words[rng.randrange(len(words))] = "changed"
+            texts.append(known.of(" ".join([sentence(rng.random(), rng.randrange(1, 90)), *words, sentence(rng.random(), 40)]))[0])
+            held.append((passage, damaged))
+    found = licenses._retrieved(texts, windows)
+    for number, (words, (passage, damaged)) in enumerate(zip(texts, held)):
+        exact = {p for p in passages if any(p.matches(licenses._shingles(words)))}
+        assert exact <= found[number]
+        missing += passage not in exact
+        assert passage in exact or damaged
+    assert missing < len(texts) // 4
+
+
+def test_licenses_of_empty_and_repeated_rows(spark):
+    rows = documents(spark, ["Available under MIT.", None])
+    assert licenses.find_licenses(rows.limit(0)).count() == 0
+    assert [(r.doc_id, r.license, r.share, r.word) for r in licenses.find_licenses(rows.union(rows)).collect()] == [(0, "MIT", 1.0, 1)] * 2
+
+
 def cheapest(roles):
     """Least cost over all ways to relabel, with the cost of each border between turns."""
     best = 1 << 40
