@@ -86,14 +86,38 @@ def test_vector_links_match_exhaustive_search(spark, vectors, monkeypatch):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
 
 
-def test_no_link_is_missed_in_clusters(spark):
+@pytest.mark.parametrize("shard", [512, 8192])
+def test_recall_in_clusters(spark, monkeypatch, shard):
+    monkeypatch.setattr(near_vectors, "SHARD", shard)
     rng = np.random.default_rng(5)
-    data = rng.normal(size=(40, 64))[rng.integers(0, 40, 2000)] + 0.3 * rng.normal(size=(2000, 64))
+    data = rng.normal(size=(40, 64))[rng.integers(0, 40, 1000)] + 0.3 * rng.normal(size=(1000, 64))
     data = np.concatenate([data, data + 0.1 * rng.normal(size=data.shape)])
     rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(data)]
     found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.97).collect()
     data /= np.linalg.norm(data, axis=1, keepdims=True)
-    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((data @ data.T >= 0.97).sum(1) - 1))
+    wanted = (data @ data.T >= 0.97).sum(1) - 1
+    counts = np.array([r.n_links for r in sorted(found)])
+    assert (counts <= wanted).all()
+    assert counts.sum() >= 0.99 * wanted.sum() > 0
+
+
+def test_far_vectors_are_audited_too():
+    data = np.random.default_rng(2).normal(size=(3000, 32))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    graph, queries = near_vectors.Graph.build(data), data.astype(np.float32)
+    width = near_vectors.beam_width(graph, queries, True)
+    sims = data @ data.T
+    np.fill_diagonal(sims, -9)
+    assert (graph.beam(queries, width)[0] == sims.argmax(1)[:, None]).any(1).mean() >= 0.9
+    graph.layers[0][:] = -1  # a graph without links finds nothing, so every vector must be looked at
+    assert near_vectors.beam_width(graph, queries, True) == len(data)
+    assert (near_vectors.search(graph, data, data, 0.6, True) == (data @ data.T >= 0.6)).all()
+
+
+def test_vectors_of_an_empty_table_and_clashing_columns(spark, vectors):
+    rows = spark.createDataFrame(vectors[:3], "vec_id long, embedding array<double>, label int").selectExpr("*", "1 shard", "'x' digest", "2 copies")
+    assert near_vectors.near_vectors(rows.limit(0)).count() == 0
+    assert [(r.vec_id, r.n_links, r.kept) for r in near_vectors.near_vectors(rows).orderBy("vec_id").collect()] == [(i, 0, True) for i in range(3)]
 
 
 def test_one_row_of_each_document_is_kept(spark):
