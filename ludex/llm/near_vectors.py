@@ -23,8 +23,8 @@ from ludex.plans import cut_lineage
 
 SHARD = 8192
 #: Links that a new node gets; others may link to it until it has twice as many.
-LINKS = 12
-BEAM = 24
+LINKS = 16
+BEAM = 32
 #: Nodes inserted, or vectors looked up, at a time.
 BLOCK = 512
 AUDITED = 64
@@ -139,9 +139,14 @@ class Graph:
             apart[:, k] = ~(apart[:, :k] & (between[:, k, :k] >= sims[:, k, None])).any(1)
         return np.take_along_axis(near, np.argsort(~apart | (near < 0), 1, kind="stable"), 1)
 
-    def beam(self, queries: np.ndarray, width: int, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Nodes and similarities of the best ``width`` nodes found for each query, among the first ``size``."""
+    def beam(self, queries: np.ndarray, width: int, size: int | None = None, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes and similarities of the best ``width`` nodes found for each query, among the first ``size``.
+
+        Queries that are nodes themselves, ``own``, start there and not in the top layer.
+        """
         size = size or len(self.layers[0])
+        if own is not None:
+            return self._walk(self.layers[0], queries, own[:, None], np.ones((len(own), 1), np.float32), width, size)
         seeds = np.arange(min(len(self.layers[-1]), size))
         nodes, sims = np.broadcast_to(seeds, (len(queries), len(seeds))), queries @ self.data[seeds].T
         for layer in reversed(self.layers):
@@ -158,14 +163,14 @@ class Graph:
         best_nodes, best_sims = np.full((len(queries), width), -1), np.full((len(queries), width), -9, np.float32)
         active = np.arange(len(queries))
         while True:
-            keep = np.argsort(-sims, 1, kind="stable")[:, :width]
+            keep = np.argsort(-sims, 1)[:, :width]
             nodes, sims, opened = (np.take_along_axis(x, keep, 1) for x in (nodes, sims, opened))
             ended = opened.all(1)
             best_nodes[active[ended], : nodes.shape[1]], best_sims[active[ended], : nodes.shape[1]] = nodes[ended], sims[ended]
             active, nodes, sims, opened = active[~ended], nodes[~ended], sims[~ended], opened[~ended]
             if not len(active):
                 return best_nodes, best_sims
-            best = np.argsort(opened, 1, kind="stable")[:, :4]
+            best = np.argsort(opened, 1, kind="stable")[:, : max(4, width // 8)]
             chosen = np.where(np.take_along_axis(opened, best, 1), -1, np.take_along_axis(nodes, best, 1))
             np.put_along_axis(opened, best, True, 1)
             near = np.where(chosen[:, :, None] < 0, -1, layer[chosen]).reshape(len(active), -1)
@@ -180,11 +185,11 @@ class Graph:
             nodes, sims = np.concatenate([nodes, np.where(near == size, -1, near)], 1), np.concatenate([sims, value], 1)
             opened = np.concatenate([opened, near == size], 1)
 
-    def within(self, queries: np.ndarray, limit: float, width: int) -> np.ndarray:
+    def within(self, queries: np.ndarray, limit: float, width: int, own: np.ndarray | None = None) -> np.ndarray:
         """Which nodes are about ``limit`` similar to each query, as far as the graph leads there.  A beam of all nodes needs no graph."""
         if width >= len(self.data):
             return queries @ self.data.T >= limit
-        nodes, sims = self.beam(queries, width)
+        nodes, sims = self.beam(queries, width, own=own)
         hits, seen = np.zeros((2, len(queries), len(self.data)), bool)
         row, column = np.nonzero((nodes >= 0) & (sims >= limit))
         node = nodes[row, column]
@@ -209,7 +214,7 @@ def beam_width(graph: Graph, queries: np.ndarray, same: bool) -> int:
         sims[np.arange(len(audited)), audited] = -9
     nearest, width = sims.argmax(1), BEAM
     while width < len(graph.data):
-        nodes, _ = graph.beam(queries[audited], width)
+        nodes, _ = graph.beam(queries[audited], width, own=audited if same else None)
         if (nodes == nearest[:, None]).any(1).mean() >= RECALL:
             break
         width *= 2
@@ -221,7 +226,8 @@ def search(graph: Graph, data: np.ndarray, queries: np.ndarray, limit: float, sa
     rough = queries.astype(np.float32)
     width, out = beam_width(graph, rough, same), np.zeros((len(queries), len(data)), bool)
     for at in range(0, len(queries), BLOCK):
-        hits = graph.within(rough[at : at + BLOCK], limit - 1e-4, width)
+        own = np.arange(at, min(at + BLOCK, len(data))) if same else None
+        hits = graph.within(rough[at : at + BLOCK], limit - 1e-4, width, own)
         some = np.flatnonzero(hits.any(0))
         out[at : at + BLOCK, some] = hits[:, some] & (queries[at : at + BLOCK] @ data[some].T >= limit)
     return out

@@ -108,7 +108,7 @@ def test_far_vectors_are_audited_too():
     width = near_vectors.beam_width(graph, queries, True)
     sims = data @ data.T
     np.fill_diagonal(sims, -9)
-    assert (graph.beam(queries, width)[0] == sims.argmax(1)[:, None]).any(1).mean() >= 0.9
+    assert (graph.beam(queries, width, own=np.arange(len(data)))[0] == sims.argmax(1)[:, None]).any(1).mean() >= 0.9
     graph.layers[0][:] = -1  # a graph without links finds nothing, so every vector must be looked at
     assert near_vectors.beam_width(graph, queries, True) == len(data)
     assert (near_vectors.search(graph, data, data, 0.6, True) == (data @ data.T >= 0.6)).all()
