@@ -35,6 +35,9 @@ RECORD_FIELDS = (
     "short_description",
 )
 
+# Fields that records may carry besides those, with their types.
+OPTIONAL_FIELDS = {"thumbnail": "string", "game_url": "string", "rating": "double"}
+
 # Columns of the catalog table, key first.
 KEY = "game_id"
 PAYLOAD_COLUMNS = (

@@ -17,13 +17,14 @@ id column alone before the join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.plans import cut_lineage, join_bounded
-from ludex.schema import RECORD_FIELDS
+from ludex.schema import OPTIONAL_FIELDS, RECORD_FIELDS
 
 # Rejection reasons, checked in this order.
 NOT_JSON_ARRAY = "not_json_array"
@@ -62,6 +63,23 @@ class Landed:
     count: int  # number of distinct landed snapshots, the size of ``snapshots``
 
 
+def whole_array(text: Column) -> Column:
+    """The values of a text that is one JSON array and nothing else; null for any other text.
+
+    The parser ignores whatever follows a complete value.  So the text is read
+    with something after it, once in an object and once in an array.  Text that
+    ends its value early can't fit into both.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"b":'), text, F.lit(',"end":true}')), WRAPPED_SCHEMA, STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",true]"))) == 2
+    return F.when(wrapped["end"] & alone, wrapped["b"])
+
+
+def object_text(value: str) -> Column:
+    """The JSON text of a column of values where they are objects, else null."""
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.to_json(value))
+
+
 def split_elements(bodies: DataFrame) -> DataFrame:
     """One row per element of each landed snapshot, spread over tasks.
 
@@ -73,16 +91,10 @@ def split_elements(bodies: DataFrame) -> DataFrame:
     below the shuffle, so the plan computes the split once and reuses the
     shuffle.
     """
-    # The parser ignores whatever follows a complete value.  So the body is read
-    # with something after it, once in an object and once in an array.  Text that
-    # ends its value early can't fit into both.
-    wrapped = F.from_json(F.concat(F.lit('{"b":'), "body", F.lit(',"end":true}')), WRAPPED_SCHEMA, STRICT)
-    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",true]"))) == 2
-    split = bodies.select("snapshot_id", F.when(wrapped["end"] & alone, wrapped["b"]).alias("a"))
+    split = bodies.select("snapshot_id", whole_array(F.col("body")).alias("a"))
     as_array = F.coalesce(F.col("a"), F.array(F.lit(None).cast("variant")))
     values = split.select("snapshot_id", F.posexplode_outer(as_array).alias("pos", "v"))
-    is_object = F.schema_of_variant("v").startswith("OBJECT")
-    rows = values.select("snapshot_id", "pos", F.when(is_object, F.to_json("v")).alias("e"))
+    rows = values.select("snapshot_id", "pos", object_text("v").alias("e"))
     # Repeated landings of a snapshot are identical copies, so they give
     # identical element rows.  The shuffle by (snapshot, pos) brings those
     # together, and dropping them there needs no shuffle of its own; the body
@@ -130,9 +142,13 @@ def snapshot_verdicts(bodies: DataFrame, elements: DataFrame, count: int) -> Dat
     return per_snapshot.select(*META, n_elements.alias("n_elements"), reason.alias("reason"))
 
 
-def assess_bodies(bodies: DataFrame, materialize: bool = False) -> Landed:
+def assess_bodies(
+    bodies: DataFrame, materialize: bool = False, split: Callable[[DataFrame], DataFrame] = split_elements
+) -> Landed:
     """Split landed bodies into elements and judge every snapshot.
 
+    ``split`` finds the elements; ``parts.split_in_parts`` spreads one very large body over tasks.
+
     With ``materialize`` the element rows are written once to the shared
     checkpoint folder, for jobs that read them in many Spark jobs (the daily
     ingest): each later job reads the partitioned rows instead of splitting
@@ -141,7 +157,7 @@ def assess_bodies(bodies: DataFrame, materialize: bool = False) -> Landed:
     # The verdicts hold one row per snapshot; counting the snapshot ids reads
     # only that column and bounds the broadcast of the verdicts.
     count = bodies.select("snapshot_id").distinct().count()
-    elements = split_elements(bodies)
+    elements = split(bodies)
     if materialize:
         elements = cut_lineage(elements)
     return Landed(elements, snapshot_verdicts(bodies, elements, count), count)
@@ -160,11 +176,28 @@ def _elements_of(landed: Landed, verdict: Column) -> DataFrame:
     return join_bounded(landed.elements, chosen, "snapshot_id", landed.count)
 
 
-def body_records(landed: Landed) -> DataFrame:
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant; null for JSON null."""
+    found = F.schema_of_variant(value)
+    kind = F.when(found.startswith("ARRAY"), "array").when(found.startswith("OBJECT"), "object")
+    return kind.when(found == "BOOLEAN", "boolean").when(found == "STRING", "string").when(found != "VOID", "number")
+
+
+def _optional_fields() -> list[Column]:
+    """Fields that a record may carry besides the required ones; a value of another JSON type gives null."""
+    values = F.from_json("e", "struct<" + ", ".join(f"`{name}`: variant" for name in OPTIONAL_FIELDS) + ">")
+    return [
+        F.when(_json_type(values[name]) == ("number" if kind == "double" else kind), F.variant_get(values[name], "$", kind)).alias(name)
+        for name, kind in OPTIONAL_FIELDS.items()
+    ]
+
+
+def body_records(landed: Landed, optional: bool = False) -> DataFrame:
     """One typed row per element of each accepted body, pos = element index.
 
     Text fields keep strings exactly; a JSON number in a text field gives its
-    literal text; an absent field or JSON null gives null.
+    literal text; an absent field or JSON null gives null.  ``optional`` adds
+    the fields of ``OPTIONAL_FIELDS``.
     """
     rows = _elements_of(landed, F.col("reason").isNull())
     parsed = rows.select(
@@ -175,6 +208,7 @@ def body_records(landed: Landed) -> DataFrame:
         "source_id",
         "fetched_at",
         "landed_at",
+        *(_optional_fields() if optional else ()),
     )
     return parsed.select(
         "snapshot_id",
@@ -184,6 +218,7 @@ def body_records(landed: Landed) -> DataFrame:
         "source_id",
         "fetched_at",
         "landed_at",
+        *(OPTIONAL_FIELDS if optional else ()),
     )
 
 
@@ -208,10 +243,7 @@ def field_types(landed: Landed) -> DataFrame:
     arrays = F.col("reason").isNull() | (F.col("reason") != F.lit(NOT_JSON_ARRAY))
     rows = _elements_of(landed, arrays).select("snapshot_id", "source_id", F.from_json("e", "map<string, variant>").alias("fields"))
     values = rows.select("snapshot_id", "source_id", F.explode("fields").alias("field", "value"))
-    found = F.schema_of_variant("value")
-    kind = F.when(found.startswith("ARRAY"), "array").when(found.startswith("OBJECT"), "object")
-    kind = kind.when(found == "BOOLEAN", "boolean").when(found == "STRING", "string").when(found != "VOID", "number")
-    types = F.array_sort(F.collect_set(kind))
+    types = F.array_sort(F.collect_set(_json_type(F.col("value"))))
     return values.groupBy("snapshot_id", "source_id", "field").agg(types.alias("types")).where(F.size("types") > 0)
 
 
