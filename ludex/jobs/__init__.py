@@ -11,6 +11,7 @@ Modules group the jobs by stage of the catalog's life:
 - ``profiles``: data-quality profiles of the raw records
 - ``history``: the catalog as it stood after each applied snapshot
 - ``daily``: the whole daily ingest, its run log and derived tables
+- ``revisions``: changes for a copy of the catalog, undone loads, new columns
 - ``exports``: JSON Lines export and re-import
 - ``streams``: the same work fed by Structured Streaming
 

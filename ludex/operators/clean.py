@@ -96,15 +96,16 @@ def clean_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def clean_batch(raw: DataFrame) -> DataFrame:
+def clean_batch(raw: DataFrame, unchanged: tuple[str, ...] = ()) -> DataFrame:
     """Whole transform: project, rename, parse dates, strip and normalise
     text, stamp the ingest time and drop rows without id or title.
 
-    Duplicate rows and keys stay; deduplication is a later step.
+    Duplicate rows and keys stay; deduplication is a later step.  Columns
+    named in ``unchanged`` are kept as they are.
     """
     times = snapshot_ingest_times(raw)
-    rows = drop_incomplete(raw).select(*clean_columns(raw))
-    return join_small(rows, times, "snapshot_id").select(*CLEAN_COLUMNS)
+    rows = drop_incomplete(raw).select(*clean_columns(raw), *unchanged)
+    return join_small(rows, times, "snapshot_id").select(*CLEAN_COLUMNS, *unchanged)
 
 
 def limit_violation_columns() -> list[tuple[str, Column, Column]]:
