@@ -40,7 +40,12 @@ def share_of_total(counts: DataFrame, column: str) -> DataFrame:
 
 def genre_breakdown(table: DataFrame, column: str = "genre") -> DataFrame:
     """Every genre with its count and percentage of all rows, largest first."""
-    shares = share_of_total(count_by(table, column), column)
+    return genre_shares(count_by(table, column), column)
+
+
+def genre_shares(counts: DataFrame, column: str = "genre") -> DataFrame:
+    """The same report from the number of games per genre."""
+    shares = share_of_total(counts, column)
     return shares.select(column, "game_count", "pct").orderBy(*label_order(column))
 
 

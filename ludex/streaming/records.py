@@ -16,22 +16,26 @@ State, all under one root and keyed by micro-batch id (see
   snapshot is one row;
 - ``snapshots/batch=<b>``: per snapshot seen in the batch, whether any of its
   clean rows breaks a limit;
-- ``catalog/v=<b+1>``: the catalog after batch ``b``, each row carrying the
-  (snapshot, pos) that wrote it (null for rows of the old catalog); ``v=0``
-  is the old catalog;
-- ``reports/<name>/v=<b+1>``: the reports over that catalog.
-
-A batch merges its fresh rows into the previous catalog in one aggregation
-by key.  Only when a snapshot that already had rows applied turns out to be
-rejected are the keys it won recomputed from the stored versions of accepted
-snapshots, which is a semi-join on those keys rather than a rebuild.
+- ``changes/batch=<b>``: the games whose row the batch changed, each with the
+  (snapshot, pos) that now gives it (null for rows of the old catalog), and with
+  the labels that it had before;
+- ``counts/batch=<b>``: by how much these changes moved the number of games of
+  each genre and platform.  ``batch=-1`` counts the old catalog.  The reports sum
+  these few rows, so they never read the catalog;
+- ``catalog/v=<b>``: the whole catalog before batch ``b``; ``v=0`` is the old
+  catalog.  Another is written only once the changes since the last one
+  outnumber its rows, so a batch writes in proportion to what it changes.
+
+A batch compares its fresh rows with the current rows of the same games.  Only
+when a snapshot that already had rows applied turns out to be rejected are the
+games it won looked up again in the stored versions of accepted snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from ludex.functions import trunc_millis_ntz
 from ludex.operators import clean as C
@@ -57,11 +61,15 @@ VERSION_SCHEMA = StructType(
     + list(CATALOG_SCHEMA.fields)
 )
 
-REPORTS = {
-    "genre_breakdown": R.genre_breakdown,
-    "top_platforms": lambda t: R.top_k(t, "platform", 5),
-    "run_summary": R.run_summary,
-}
+#: Columns whose games are counted by value.
+LABELS = ("genre", "platform")
+CHANGE_SCHEMA = StructType(
+    [*CATALOG_SCHEMA.fields]
+    + [StructField(name, LongType()) for name in ORDER]
+    + [StructField("gone", BooleanType()), StructField("before", StructType([StructField(c, StringType()) for c in LABELS]))]
+)
+COUNT_SCHEMA = StructType([StructField("column", StringType()), StructField("label", StringType()), StructField("games", LongType())])
+LAST_BATCH = 2**31 - 1
 
 
 def clean_stream_rows(raw: DataFrame) -> DataFrame:
@@ -102,27 +110,64 @@ def pick_winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Games whose row comes from another record than before, or from none at all."""
+    old = before.select(KEY, F.struct(*LABELS).alias("before"), F.struct(*ORDER).alias("old"))
+    new = after.select(KEY, F.struct(*ORDER).alias("new"), *PAYLOAD_COLUMNS, *ORDER)
+    both = old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return both.select(KEY, *PAYLOAD_COLUMNS, *ORDER, F.col("new").isNull().alias("gone"), "before")
+
+
+def label_counts(changes: DataFrame) -> DataFrame:
+    """By how many games each label grew or shrank."""
+
+    def entries(row: str, games: int) -> Column:
+        return F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{row}{c}").alias("label"), F.lit(games).cast("long").alias("games")) for c in LABELS])
+
+    none = F.array().cast("array<struct<column: string, label: string, games: bigint>>")
+    new = F.when(~F.col("gone"), entries("", 1)).otherwise(none)
+    old = F.when(F.col("before").isNotNull(), entries("before.", -1)).otherwise(none)
+    rows = changes.select(F.inline(F.concat(new, old)))
+    return rows.groupBy("column", "label").agg(F.sum("games").alias("games")).where("games <> 0")
+
+
 class RecordCatalogStream:
     """Maintains the catalog and its reports under ``root`` from a stream of
     raw records, starting from ``initial`` (the catalog before them)."""
 
-    def __init__(self, spark: SparkSession, root: str, reports: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.versions = f"{self.root}/versions"
         self.snapshots = f"{self.root}/snapshots"
+        self.changes = f"{self.root}/changes"
+        self.counts = f"{self.root}/counts"
         self.store = CatalogStore(spark, f"{self.root}/catalog")
-        self.reports = reports or REPORTS
 
     def start_from(self, initial: DataFrame) -> None:
-        """Seed version 0 with the old catalog, only on the first run."""
+        """Count the old catalog and seed version 0 with it, only on the first run."""
         if not self.store.exists():
+            fresh = initial.withColumns({"gone": F.lit(False), "before": F.lit(None).cast(CHANGE_SCHEMA["before"].dataType)})
+            write_batch(label_counts(fresh), self.counts, -1)
             seeded = initial.select(
                 *CATALOG_SCHEMA.fieldNames(), *[F.lit(None).cast("long").alias(c) for c in ORDER]
             )
             self.store.commit(seeded, 0, extra=ORDER)
 
+    def _parts(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The last whole catalog written before a batch, and the changes since."""
+        version = max(v for v in self.store.versions() if v <= batch_id)
+        changes = read_batches(self.spark, self.changes, batch_id - 1, CHANGE_SCHEMA)
+        return self.store.read_with_extra(version), changes.where(F.col(BATCH) >= version)
+
+    def state(self, batch_id: int) -> DataFrame:
+        """The catalog before a batch, with the order columns of its rows."""
+        whole, changes = self._parts(batch_id)
+        rows = whole.withColumns({BATCH: F.lit(-1), "gone": F.lit(False)}).unionByName(changes.drop("before"))
+        last = F.max(F.struct(BATCH, "gone", *PAYLOAD_COLUMNS, *ORDER)).alias("w")
+        return rows.groupBy(KEY).agg(last).where("not w.gone").select(KEY, *[f"w.{c}" for c in (*PAYLOAD_COLUMNS, *ORDER)])
+
     def handle(self, raw: DataFrame, batch_id: int) -> None:
         raw = raw.persist()
         clean = clean_stream_rows(raw)
@@ -148,42 +193,35 @@ class RecordCatalogStream:
             F.col("bad") & ~F.coalesce("bad_before", F.lit(False)) & (F.col("first_batch") < batch_id)
         ).select(F.col("snapshot_id").alias("o_snap"))
 
-        prev = self.store.read_with_extra(batch_id)
         fresh = join_small(
             self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.versions}/{BATCH}={batch_id}"),
             rejected,
             "snapshot_id",
             "left_anti",
         )
-        parts = _from_versions(fresh)
-        if newly.limit(1).count() > 0:
-            # keys won by a snapshot that has just been rejected go back to
-            # their best row among the accepted snapshots (or the old catalog)
-            affected = join_small(prev, newly, "o_snap", "left_semi").select(KEY)
-            history = join_small(
-                read_batches(self.spark, self.versions, batch_id, VERSION_SCHEMA),
-                rejected,
-                "snapshot_id",
-                "left_anti",
-            )
-            parts = (
-                parts.unionByName(_ranked(prev.join(affected, KEY, "left_anti")))
-                .unionByName(_ranked(self.store.read_with_extra(0).join(affected, KEY, "left_semi")))
-                .unionByName(_from_versions(history.join(affected, KEY, "left_semi")))
-            )
+        state = self.state(batch_id)
+        touched = fresh.select(KEY).distinct()
+        if newly.isEmpty():
+            before = state.join(touched, KEY, "left_semi")
+            rows = _ranked(before).unionByName(_from_versions(fresh))
         else:
-            parts = parts.unionByName(_ranked(prev))
-        self.store.commit(pick_winners(parts), batch_id + 1, extra=ORDER)
+            # Games won by a snapshot that has just been rejected go back to
+            # their best row among the accepted snapshots, or in the old catalog.
+            touched = touched.union(join_small(state, newly, "o_snap", "left_semi").select(KEY)).distinct()
+            before = state.join(touched, KEY, "left_semi")
+            stored = read_batches(self.spark, self.versions, batch_id, VERSION_SCHEMA)
+            accepted = join_small(stored, rejected, "snapshot_id", "left_anti")
+            rows = _ranked(self.store.read_with_extra(0)).unionByName(_from_versions(accepted)).join(touched, KEY, "left_semi")
+        write_batch(changed_games(before, pick_winners(rows)), self.changes, batch_id)
         status.unpersist()
 
-        table = self.store.read(batch_id + 1)
-        for name, build in self.reports.items():
-            build(table).write.mode("overwrite").parquet(self.report_path(name, batch_id + 1))
+        changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{self.changes}/{BATCH}={batch_id}")
+        write_batch(label_counts(changes), self.counts, batch_id)
+        whole, since = self._parts(batch_id + 1)
+        if since.count() > whole.count():
+            self.store.commit(self.state(batch_id + 1), batch_id + 1, extra=ORDER)
         release_cached_sides()
 
-    def report_path(self, name: str, version: int) -> str:
-        return f"{self.root}/reports/{name}/v={version}"
-
     def run(
         self, records_path: str, initial: DataFrame, max_files_per_trigger: int | None = None
     ) -> None:
@@ -196,15 +234,18 @@ class RecordCatalogStream:
         run_until_drained(stream, self.handle, self.checkpoint)
 
     def catalog(self) -> DataFrame:
-        """The catalog after the last finished micro-batch."""
-        return self.store.read()
-
-    def report(self, name: str) -> DataFrame:
-        """A report as written for the newest catalog version, in report order."""
-        version = self.store.latest()
-        if version == 0:
-            return self.reports[name](self.catalog())
-        stored = self.spark.read.parquet(self.report_path(name, version))
-        if "game_count" in stored.columns:
-            stored = stored.orderBy(*R.label_order(stored.columns[0]))
-        return stored
+        """The catalog after the last micro-batch."""
+        return self.state(LAST_BATCH).drop(*ORDER)
+
+    def games_by(self, column: str) -> DataFrame:
+        """Games of the current catalog per genre or platform, from the counts alone."""
+        counts = read_batches(self.spark, self.counts, LAST_BATCH, COUNT_SCHEMA).where(F.col("column") == column)
+        return counts.groupBy(F.col("label").alias(column)).agg(F.sum("games").alias("game_count")).where("game_count > 0")
+
+    def genre_breakdown(self) -> DataFrame:
+        """Every genre with its count and percentage of all games, largest first."""
+        return R.genre_shares(self.games_by("genre"))
+
+    def top_platforms(self, k: int = 5) -> DataFrame:
+        """The platform values with the most games."""
+        return self.games_by("platform").orderBy(*R.label_order("platform")).limit(k)

@@ -45,7 +45,7 @@ def test_old_rows_hide_a_lost_load_from_row_counts_only(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_coverage_counts_the_games_of_kept_snapshots(spark, folder):
     root = os.path.join(data_root(), folder)
-    kept = daily._kept_snapshots(spark, root)
+    kept = daily.kept_snapshots(spark, root)
     held = {row.game_id for row in T.catalog(spark, root).select("game_id").collect()}
     games = {row.snapshot_id: set() for row in kept.snapshots.collect()}
     for snapshot, game in kept.clean.select("snapshot_id", "game_id").collect():
