@@ -59,6 +59,8 @@ PLAIN = re.compile(f"[ -~\n{LETTERS}]*")
 PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\\s{LETTERS}0-9]+|\\s+(?!\\S)|\\s+")
 #: White space with the word after it. No piece crosses such a border. Python counts \x1c to \x1f as white space, the tokenizer does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: White space that may join a blank to an earlier one or to the end of the text, in Arrow's syntax.
+WIDE = r" [\t-\r\x{85}\p{Z}]* |[\t-\r\x{85}\p{Z}] \z"
 
 
 def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end: int = 2) -> None:
@@ -116,22 +118,27 @@ def compress(ids: np.ndarray) -> Grammar:
         # The lowest count that at most ``share`` slots reach.
         reach = np.cumsum(np.bincount(np.minimum(count, SHARD >> 4))[::-1])[::-1]
         often = count >= max(LEAST, np.searchsorted(-reach, -share))
+        at = np.flatnonzero(often[slot])
+        slot, pairs = slot[at], pairs[at]
         chosen = np.zeros(1 << SLOTS, np.uint64)  # the pair that its slot stands for
         chosen[slot] = pairs
-        at = np.flatnonzero(often[slot] & (chosen[slot] == pairs))
+        same = chosen[slot] == pairs
+        at, slot = at[same], slot[same]
         # Where pairs overlap, every other one is replaced.
         order = np.arange(len(at))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
-        at = at[(order - run) % 2 == 0]
-        uses = np.bincount(slot[at], minlength=1 << SLOTS)
+        other = (order - run) & 1 == 0
+        at, slot = at[other], slot[other]
+        uses = np.bincount(slot, minlength=1 << SLOTS)
         kept = np.flatnonzero(uses >= LEAST)
         if not len(kept):
             break
-        at = at[uses[slot[at]] >= LEAST]
+        used = uses[slot] >= LEAST
+        at, slot = at[used], slot[used]
         number = np.zeros(1 << SLOTS, np.uint32)
         number[kept] = first + len(rules) + np.arange(len(kept))
         fresh = np.stack([chosen[kept] >> np.uint64(32), chosen[kept] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        symbols[at] = number[slot[at]]
+        symbols[at] = number[slot]
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
         symbols, rules = symbols[stay], np.concatenate([rules, fresh])
@@ -185,15 +192,16 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         texts = pc.fill_null(texts, "")
-        # A blank after another one may belong to it, so such texts can't be cut at each blank.
-        wide = pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False)
+        # White space between two blanks, or before a last one, may form a piece with them, so such texts can't be cut at each blank.
+        wide = pc.match_substring_regex(texts, WIDE).to_numpy(zero_copy_only=False)
         words = pc.split_pattern(pc.if_else(wide, "", texts), " ")
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         flat = words.flatten()
         coded, begin = flat.dictionary_encode(), flat.take(offsets[:-1]).dictionary_encode()
-        word = coded.indices.to_numpy().astype(np.int64)
+        word = coded.indices.to_numpy().copy()
         word[offsets[:-1]] = len(coded.dictionary) + begin.indices.to_numpy()
-        ids, borders = self._join([*map(" ".__add__, coded.dictionary.to_pylist()), *begin.dictionary.to_pylist()], word)
+        later = pc.binary_join_element_wise("", coded.dictionary, " ")
+        ids, borders = self._join([*later.to_numpy(zero_copy_only=False), *begin.dictionary.to_pylist()], word)
         found = np.split(ids, borders[offsets[1:-1]]) if len(texts) else []
         for k in np.flatnonzero(wide):
             spelled = WORD.findall(texts[int(k)].as_py())
@@ -204,30 +212,35 @@ class _Encoder:
         """The ids of words in some order, and where each begins."""
         if len(self.known) > KNOWN:
             self.known.clear()
-        for word in set(words).difference(self.known):
-            self._learn(word)
-        found = [self.known[word] for word in words]
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), "<u4")
-        return ids[_stretches((np.cumsum(size) - size)[order], size[order])], np.r_[0, np.cumsum(size[order])]
-
-    def _learn(self, word: str) -> None:
-        if word.isascii() and word[1:].isalpha() and word[0] == " ":
-            pieces = [word]
+        found = list(map(self.known.get, words))
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            found[k] = self._learn(words[k])
+        joined = pa.array(found, pa.large_binary()).take(pa.array(order))
+        _, borders, ids = joined.buffers()
+        return np.frombuffer(ids or b"", "<u4"), np.frombuffer(borders, np.int64)[: len(order) + 1] // 4
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word, which are kept from then on."""
+        if word[:1] == " " and word.isascii() and word[1:].isalpha():
+            ids = self._piece(self.blank + word[1:])
         elif PLAIN.fullmatch(word):
-            pieces = PIECE.findall(word)
+            found = []
+            for piece in PIECE.findall(word):
+                if (ids := self.known.get(piece)) is None:
+                    if piece.isascii():
+                        spelled = piece.replace(" ", self.blank).replace("\n", self.feed)
+                    else:
+                        spelled = piece.encode().decode("latin-1").translate(self.spelling)
+                    self.known[piece] = ids = self._piece(spelled)
+                found.append(ids)
+            ids = b"".join(found)
         else:
-            self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-            return
-        for piece in pieces:
-            if piece not in self.known:
-                if piece.isascii():
-                    spelled = piece.replace(" ", self.blank).replace("\n", self.feed)
-                else:
-                    spelled = piece.encode().decode("latin-1").translate(self.spelling)
-                self.known[piece] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
-        if len(pieces) != 1:
-            self.known[word] = b"".join(map(self.known.__getitem__, pieces))
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self.known[word] = ids
+        return ids
+
+    def _piece(self, spelled: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
 
 @functools.cache

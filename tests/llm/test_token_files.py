@@ -13,6 +13,8 @@ from tests.llm.rows import ODD, documents, sentence
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SPACES = ["a   b", "a\n  b", " a \n b ", "a  \n b\x1c c\x1f  d", "it's  we'll 'tis 'S", "1234 5a6 ²3 _x_ <|endoftext|> x", "é  ü　x Ŀ×÷ ɏɐ", "  ", "ab\tc \t d", "x " * 400]
+#: The tokenizer has tokens of several blanks and no-break spaces in turn.
+SPACES += ["a \xa0 \xa0 b", " \xa0 \xa0 \xa0 \xa0", "a \xa0 \xa0", "a\xa0 ", "x \n \n y"]
 TEXTS = [*ODD, *SPACES, *(sentence(s, 50 * s) for s in range(1, 12)), sentence(1, 5000)]
 
 
