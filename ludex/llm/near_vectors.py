op8_near_vectors: build and search vector graphs with less CPU

Symptom: Grouping near-duplicate vectors spent most of its CPU time in Python, building the graphs of the shards and searching them.
Evidence: In a profile, a graph's build went through 64 candidate links for every node that got a new one, though most nodes had room for all; it also copied vectors element by element, and searches copied the query's vector for each node they looked at.
Fix: Only nodes with more links than they may keep choose among them, vectors are read by whole rows, a query's vector is read once a step, and 256 instead of 512 vectors are looked up at a time. Graphs and links found are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 301 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10790 -> 7128 s, shuffle 5.39 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 174 -> 112 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 310 -> 314 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,8 +25,10 @@ SHARD = 8192
 #: Links that a new node gets; others may link to it until it has twice as many.
 LINKS = 16
 BEAM = 32
-#: Nodes inserted, or vectors looked up, at a time.
+#: Nodes inserted at a time.
 BLOCK = 512
+#: Vectors looked up at a time; what a search holds grows with them.
+LOOKUPS = 256
 AUDITED = 64
 RECALL = 0.95
 
@@ -110,7 +112,7 @@ class Graph:
         near = fresh[np.argsort(-sims, 1)[:, : min(LINKS, len(fresh) - 1)]]
         if done:
             near = np.concatenate([near, self.beam(self.data[fresh], BEAM, done)[0]], 1)
-        chosen = self._choose(fresh, near)[:, :LINKS]
+        chosen = self._choose(fresh, _distinct(near))[:, :LINKS]
         layer[fresh, : chosen.shape[1]] = chosen
         node, place = np.nonzero(chosen >= 0)
         target, node = chosen[node, place], fresh[node]
@@ -121,18 +123,19 @@ class Graph:
         some = turn < 2 * LINKS
         back = np.full((len(targets), 2 * LINKS), -1)
         back[np.repeat(np.arange(len(targets)), counts)[some], turn[some]] = node[some]
-        kept = self._choose(targets, np.concatenate([layer[targets], back], 1))
-        layer[targets] = kept[:, : 2 * LINKS]
+        links = _distinct(np.concatenate([layer[targets], back], 1))
+        # Only nodes with more links than they may keep have to choose.
+        full = (links >= 0).sum(1) > 2 * LINKS
+        layer[targets] = np.sort(links, 1)[:, -2 * LINKS :]
+        layer[targets[full]] = self._choose(targets[full], links[full])[:, : 2 * LINKS]
 
     def _choose(self, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Candidates in order of use: first those nearer to the node than to any better one, so that links lead all ways."""
-        near = np.sort(near, 1)
-        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-        vectors = self.data[near]
+        """Different candidates in order of use: first those nearer to the node than to any better one, so that links lead all ways."""
+        vectors = self.data.take(near, 0)
         sims = np.where(near < 0, -9, np.matmul(vectors, self.data[nodes][:, :, None])[:, :, 0])
         order = np.argsort(-sims, 1)
         near, sims = np.take_along_axis(near, order, 1), np.take_along_axis(sims, order, 1)
-        vectors = np.take_along_axis(vectors, order[:, :, None], 1)
+        vectors = self.data.take(near, 0)
         between = np.matmul(vectors, vectors.transpose(0, 2, 1))
         apart = np.zeros(near.shape, bool)
         for k in range(near.shape[1]):
@@ -179,11 +182,12 @@ class Graph:
             near[:, 1:][near[:, 1:] == near[:, :-1]] = size
             near[seen[active[:, None], near]] = size
             seen[active[:, None], near] = True
-            value = np.full(near.shape, -9, np.float32)
-            at, place = np.nonzero(near < size)
-            value[at, place] = np.einsum("ij,ij->i", queries[active[at]], self.data[near[at, place]])
-            nodes, sims = np.concatenate([nodes, np.where(near == size, -1, near)], 1), np.concatenate([sims, value], 1)
-            opened = np.concatenate([opened, near == size], 1)
+            new, value = near < size, np.full(near.shape, -9, np.float32)
+            # Sorted, new nodes come first, so vectors are read for no more columns than the query with most of them needs.
+            some = np.sort(near, 1)[:, : new.sum(1).max()]
+            value[new] = np.einsum("ij,ikj->ik", queries[active], self.data.take(some, 0, mode="clip"))[some < size]
+            nodes, sims = np.concatenate([nodes, np.where(new, near, -1)], 1), np.concatenate([sims, value], 1)
+            opened = np.concatenate([opened, ~new], 1)
 
     def within(self, queries: np.ndarray, limit: float, width: int, own: np.ndarray | None = None) -> np.ndarray:
         """Which nodes are about ``limit`` similar to each query, as far as the graph leads there.  A beam of all nodes needs no graph."""
@@ -206,6 +210,13 @@ class Graph:
         return hits
 
 
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    """The nodes of each row in ascending order, with -1 in place of repeats."""
+    nodes = np.sort(nodes, 1)
+    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = -1
+    return nodes
+
+
 def beam_width(graph: Graph, queries: np.ndarray, same: bool) -> int:
     """The narrowest beam tried that finds the nearest vector of enough audited queries, themselves left out."""
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
@@ -225,11 +236,11 @@ def search(graph: Graph, data: np.ndarray, queries: np.ndarray, limit: float, sa
     """Which of the graph's vectors are linked with each query, as a matrix."""
     rough = queries.astype(np.float32)
     width, out = beam_width(graph, rough, same), np.zeros((len(queries), len(data)), bool)
-    for at in range(0, len(queries), BLOCK):
-        own = np.arange(at, min(at + BLOCK, len(data))) if same else None
-        hits = graph.within(rough[at : at + BLOCK], limit - 1e-4, width, own)
+    for at in range(0, len(queries), LOOKUPS):
+        own = np.arange(at, min(at + LOOKUPS, len(data))) if same else None
+        hits = graph.within(rough[at : at + LOOKUPS], limit - 1e-4, width, own)
         some = np.flatnonzero(hits.any(0))
-        out[at : at + BLOCK, some] = hits[:, some] & (queries[at : at + BLOCK] @ data[some].T >= limit)
+        out[at : at + LOOKUPS, some] = hits[:, some] & (queries[at : at + LOOKUPS] @ data[some].T >= limit)
     return out
 
 
@@ -270,7 +281,8 @@ def _linked(pair: pd.DataFrame, limit: float) -> pd.DataFrame:
     (graph, data, ids, copies), (other, queries, other_ids, weights) = shards[0], shards[-1]
     hits = search(graph, data, queries, limit, same)
     if same:
-        hits |= hits.T
+        row, column = np.nonzero(hits)
+        hits[column, row] = True
         np.fill_diagonal(hits, False)
     else:
         hits |= search(other, queries, data, limit).T

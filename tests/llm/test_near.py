@@ -114,6 +114,20 @@ def test_far_vectors_are_audited_too():
     assert (near_vectors.search(graph, data, data, 0.6, True) == (data @ data.T >= 0.6)).all()
 
 
+def test_only_crowded_nodes_choose_among_their_links(monkeypatch):
+    chosen, choose = [], near_vectors.Graph._choose
+    monkeypatch.setattr(near_vectors.Graph, "_choose", lambda graph, nodes, near: chosen.append((nodes, near)) or choose(graph, nodes, near))
+    data = np.random.default_rng(4).normal(size=(1500, 16))
+    # Multiples of the same vector are equally near to everything.
+    data[::5] = data[0] * np.arange(1, 301)[:, None]
+    graph = near_vectors.Graph.build(data / np.linalg.norm(data, axis=1, keepdims=True))
+    crowded = [near for _, near in chosen if near.shape[1] == 4 * near_vectors.LINKS and len(near)]
+    assert crowded and all(((near >= 0).sum(1) > 2 * near_vectors.LINKS).all() for near in crowded)
+    for layer in graph.layers:
+        assert ((layer >= 0).sum(1) >= min(near_vectors.LINKS, len(layer) - 1)).all()
+        assert all(len(set(row[row >= 0])) == (row >= 0).sum() for row in layer)
+
+
 def test_vectors_of_an_empty_table_and_clashing_columns(spark, vectors):
     rows = spark.createDataFrame(vectors[:3], "vec_id long, embedding array<double>, label int").selectExpr("*", "1 shard", "'x' digest", "2 copies")
     assert near_vectors.near_vectors(rows.limit(0)).count() == 0
