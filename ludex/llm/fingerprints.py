@@ -24,6 +24,9 @@ DIGITS = 4
 #: Rows in a block of neighbouring documents, on average, and the most blocks, of which the driver plans with the borders.
 BLOCK = 64
 BLOCKS = 1 << 15
+#: Rows and bytes of text in a task, on average.  A task holds each different word of its texts and of their edited copies.
+TASK_ROWS = 5000
+TASK_BYTES = 4 << 20
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,15 +122,15 @@ def _with_next(texts: DataFrame) -> DataFrame:
     picked = F.when(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(size)) == 0, key)
     # The smallest row begins the first block in any case.
     begins = F.array_except(F.array_sort(F.collect_set(picked)), F.array(F.min(key)))
-    begins = cut_lineage(texts.agg(begins.alias("begins")))
-    last = begins.select(F.size("begins")).first()[0]
+    begins = cut_lineage(texts.agg(begins.alias("begins"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")))
+    last, total = begins.select(F.size("begins"), "bytes").first()
     # A row's block is the number of borders up to it, found by halving the steps.
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(last, 1).bit_length()))])
     texts = texts.withColumn("begins", begins.select("begins").scalar())
     block = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("begins", at + step - 1) <= key, step).otherwise(0))
     # A column that is never null needs no filter under the shuffle, which both uses below can then share.
     texts = texts.withColumn("block", F.coalesce(block, F.lit(0))).drop("begins")
-    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 5000)
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS, total // TASK_BYTES)
     same = Window.partitionBy("block", "doc_id", "mark")
     texts = texts.repartition(parts, "block").withColumn("copies", F.count("*").over(same))
     texts = texts.withColumn("copy", F.row_number().over(same.orderBy("mark"))).where("copy = 1")

@@ -109,6 +109,14 @@ def test_blocks_stay_small_when_ids_are_far_apart(spark, monkeypatch):
     assert fingerprints._with_next(rows).groupBy("block").count().agg(F.max("count")).first()[0] < 10 * fingerprints.BLOCK
 
 
+def test_tasks_get_fewer_rows_when_texts_are_long(spark):
+    rows = spark.range(100).selectExpr("id doc_id", "repeat(concat('word', id, ' '), 100000) text")
+    size = rows.selectExpr("sum(octet_length(text))").first()[0]
+    numbered = fingerprints._with_next(rows)
+    assert numbered.rdd.getNumPartitions() == size // fingerprints.TASK_BYTES > 8
+    assert numbered.count() == 100
+
+
 def test_fingerprints_of_repeated_rows_and_ids(spark):
     once = documents(spark, [sentence(1), sentence(2), sentence(3)])
     other = documents(spark, [sentence(3)], first=1)
