@@ -81,11 +81,12 @@ def clean_stream_rows(raw: DataFrame) -> DataFrame:
 
 
 def best_versions(clean: DataFrame) -> DataFrame:
-    """Per (snapshot, key) the clean row of greatest pos, with that pos."""
+    """Per (snapshot, key) the clean row of greatest pos, with that pos, how
+    many ``rows`` there are and whether one of them is ``bad``: breaks a limit."""
     packed = F.struct("pos", *PAYLOAD_COLUMNS)
-    return clean.groupBy("snapshot_id", KEY).agg(F.max(packed).alias("w")).select(
-        "snapshot_id", KEY, "w.*"
-    )
+    return clean.groupBy("snapshot_id", KEY).agg(
+        F.max(packed).alias("w"), F.bool_or(C.has_violation()).alias("bad"), F.count(F.lit(1)).alias("rows")
+    ).select("snapshot_id", KEY, "w.*", "bad", "rows")
 
 
 def _ranked(df: DataFrame, tier: int | None = None) -> DataFrame:
@@ -110,11 +111,17 @@ def pick_winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Games whose row comes from another record than before, or from none at all."""
+def changed_games(before: DataFrame, after: DataFrame, only_newer: bool = False) -> DataFrame:
+    """Games whose row comes from another record than before, or from none at all.
+
+    With ``only_newer``, ``after`` has rows of streamed records.  They replace
+    older rows only, and games without one stay as they are.
+    """
     old = before.select(KEY, F.struct(*LABELS).alias("before"), F.struct(*ORDER).alias("old"))
     new = after.select(KEY, F.struct(*ORDER).alias("new"), *PAYLOAD_COLUMNS, *ORDER)
-    both = old.join(new, KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    both = old.join(new, KEY, "right" if only_newer else "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    if only_newer:
+        both = both.where(F.col("old.o_snap").isNull() | (F.col("new") > F.col("old")))
     return both.select(KEY, *PAYLOAD_COLUMNS, *ORDER, F.col("new").isNull().alias("gone"), "before")
 
 
@@ -169,14 +176,10 @@ class RecordCatalogStream:
         return rows.groupBy(KEY).agg(last).where("not w.gone").select(KEY, *[f"w.{c}" for c in (*PAYLOAD_COLUMNS, *ORDER)])
 
     def handle(self, raw: DataFrame, batch_id: int) -> None:
-        raw = raw.persist()
-        clean = clean_stream_rows(raw)
-        flags = clean.groupBy("snapshot_id").agg(
-            F.bool_or(C.has_violation()).alias("bad"), F.count(F.lit(1)).alias("rows")
-        )
+        best = best_versions(clean_stream_rows(raw)).persist()
+        flags = best.groupBy("snapshot_id").agg(F.bool_or("bad").alias("bad"), F.sum("rows").alias("rows"))
         write_batch(flags, self.snapshots, batch_id)
-        write_batch(best_versions(clean), self.versions, batch_id)
-        raw.unpersist()
+        write_batch(best.select(*VERSION_SCHEMA.fieldNames()), self.versions, batch_id)
 
         status = (
             read_batches(self.spark, self.snapshots, batch_id, FLAG_SCHEMA)
@@ -193,26 +196,22 @@ class RecordCatalogStream:
             F.col("bad") & ~F.coalesce("bad_before", F.lit(False)) & (F.col("first_batch") < batch_id)
         ).select(F.col("snapshot_id").alias("o_snap"))
 
-        fresh = join_small(
-            self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.versions}/{BATCH}={batch_id}"),
-            rejected,
-            "snapshot_id",
-            "left_anti",
-        )
+        fresh = join_small(best, rejected, "snapshot_id", "left_anti")
         state = self.state(batch_id)
-        touched = fresh.select(KEY).distinct()
         if newly.isEmpty():
-            before = state.join(touched, KEY, "left_semi")
-            rows = _ranked(before).unionByName(_from_versions(fresh))
+            changes = changed_games(state, pick_winners(_from_versions(fresh)), only_newer=True)
         else:
             # Games won by a snapshot that has just been rejected go back to
             # their best row among the accepted snapshots, or in the old catalog.
-            touched = touched.union(join_small(state, newly, "o_snap", "left_semi").select(KEY)).distinct()
+            lost = join_small(state, newly, "o_snap", "left_semi").select(KEY)
+            touched = fresh.select(KEY).union(lost).distinct()
             before = state.join(touched, KEY, "left_semi")
             stored = read_batches(self.spark, self.versions, batch_id, VERSION_SCHEMA)
             accepted = join_small(stored, rejected, "snapshot_id", "left_anti")
             rows = _ranked(self.store.read_with_extra(0)).unionByName(_from_versions(accepted)).join(touched, KEY, "left_semi")
-        write_batch(changed_games(before, pick_winners(rows)), self.changes, batch_id)
+            changes = changed_games(before, pick_winners(rows))
+        write_batch(changes, self.changes, batch_id)
+        best.unpersist()
         status.unpersist()
 
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{self.changes}/{BATCH}={batch_id}")
