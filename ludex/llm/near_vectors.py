op8_near_vectors: find equal vectors by hashing their numbers, not their text

Symptom: Grouping near-duplicate vectors spent much of its JVM time before and after the search itself.
Evidence: To find equal vectors, each number of each vector was written out as text for a SHA-256 digest, once before the search and once more for the result.
Fix: The digest is now two 64-bit hashes of the label and the numbers, 128 bits together. Links, groups and kept vectors are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 301 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10790 -> 7128 s, shuffle 5.39 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 174 -> 112 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 310 -> 314 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -53,7 +53,8 @@ def near_vectors(vectors: DataFrame, limit: float = 0.93) -> DataFrame:
     sound &= F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     sound &= F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(sound & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
-    digest = F.when(usable, F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.col("embedding").cast("array<string>")), 256))
+    # Two hashes with different beginnings, 128 bits in all, so that different vectors don't meet by chance.
+    digest = F.when(usable, F.struct(*[F.xxhash64(F.lit(k), "label", "embedding").alias(f"part{k}") for k in range(2)]))
     rows = rows.withColumn("digest", digest)
     first = rows.where("digest is not null").groupBy("digest", "label").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     first = cut_lineage(first)

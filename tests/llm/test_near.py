@@ -128,6 +128,13 @@ def test_only_crowded_nodes_choose_among_their_links(monkeypatch):
         assert all(len(set(row[row >= 0])) == (row >= 0).sum() for row in layer)
 
 
+def test_equal_vectors_are_found_from_their_numbers(spark):
+    rows = [(1, [0.1, 2.0], 1), (2, [0.1, 2.0], 1), (3, [np.nextafter(0.1, 1).item(), 2.0], 1), (4, [0.1, 2.0], 2), (5, [0.0, 1.0], 3), (6, [-0.0, 1.0], 3), (7, [1.0, 0.0], 3)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert "array<string>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+
+
 def test_vectors_of_an_empty_table_and_clashing_columns(spark, vectors):
     rows = spark.createDataFrame(vectors[:3], "vec_id long, embedding array<double>, label int").selectExpr("*", "1 shard", "'x' digest", "2 copies")
     assert near_vectors.near_vectors(rows.limit(0)).count() == 0
